@@ -87,7 +87,11 @@ def merge_summary(stored: DataFrame, new: DataFrame) -> DataFrame:
     both = stored.select(*SUMMARY_COLUMNS).withColumn("_new", F.lit(False)).unionByName(
         new.select(*SUMMARY_COLUMNS).withColumn("_new", F.lit(True))
     )
-    rank = F.struct(F.col("last_order_date").isNull(), F.col("last_order_date"), F.col("_new"))
+    # Equal stored rows may go either way; the last two keys only make the choice repeatable.
+    rank = F.struct(
+        F.col("last_order_date").isNull(), F.col("last_order_date"), F.col("_new"),
+        F.col("current_stock"), F.col("days_since_last_order"),
+    )
     row = F.struct(*[F.col(c) for c in SUMMARY_COLUMNS[2:]])
     kept = both.groupBy(*PAIR).agg(F.max_by(row, rank).alias("_row"))
     return kept.select(*PAIR, *[F.col(f"_row.{c}").alias(c) for c in SUMMARY_COLUMNS[2:]])
