@@ -40,13 +40,16 @@ def distinct_values(sources: dict[str, tuple[DataFrame, list[str]]]) -> DataFram
     )
 
 
-def export_reports(reports: dict[str, DataFrame], path: str) -> None:
+def export_reports(reports: dict[str, DataFrame], path: str) -> list[str]:
     """Write several reports into one gzip-compressed CSV set, one part per report.
 
     Each report becomes a ``report=<name>`` folder with a header row; dates
-    are written as ``yyyy-MM-dd`` text, blank when null.
+    are written as ``yyyy-MM-dd`` text, blank when null. Text is written
+    exactly, surrounding spaces included. Returns the names of the date
+    columns.
     """
     tagged = None
+    dates = [c for df in reports.values() for c, t in df.dtypes if t == "date"]
     for name, df in reports.items():
         cols = [
             F.coalesce(F.date_format(F.col(c), "yyyy-MM-dd"), F.lit("")).alias(c)
@@ -61,11 +64,25 @@ def export_reports(reports: dict[str, DataFrame], path: str) -> None:
         .partitionBy("report")
         .option("header", True)
         .option("compression", "gzip")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
+    return sorted(set(dates))
 
 
-def read_report_set(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read back a report set written by ``export_reports`` with its declared columns."""
-    df = spark.read.option("header", True).schema(schema).csv(path)
+def read_report_set(spark: SparkSession, path: str, schema, date_columns: list[str] = ()) -> DataFrame:
+    """Read back a report set written by ``export_reports`` with its declared columns.
+
+    Blank date text is read as blank, not null.
+    """
+    df = (
+        spark.read.option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .schema(schema)
+        .csv(path)
+    )
+    for c in date_columns:
+        df = df.withColumn(c, F.coalesce(F.col(c), F.lit("")))
     return df

@@ -63,11 +63,11 @@ def export_plan_reports(spark: SparkSession, tables_dir: str, periods: int = 1,
     plan = planning.monthly_plan(spark, tables_dir, periods, store_dir)
     path = out_path or _report_dir(spark, store_dir, "plan")
     cols = [c for c in plan.columns if c != "category"]
-    reports.export_reports({
+    dates = reports.export_reports({
         "majority": plan.where(F.col("category") == MAJORITY).select(*cols),
         "minority": plan.where(F.col("category") != MAJORITY).select(*cols),
     }, path)
-    back = reports.read_report_set(spark, path, PLAN_REPORT)
+    back = reports.read_report_set(spark, path, PLAN_REPORT, dates)
     return back.select("report", *[c for c in cols])
 
 
@@ -78,6 +78,6 @@ def export_inventory_reports(spark: SparkSession, tables_dir: str, items: list[s
     full = inventory.update_inventory_summary(spark, tables_dir, as_of, store_dir)
     filtered = reports.filter_report(full, item_id=items, warehouse_id=warehouses)
     path = out_path or _report_dir(spark, store_dir, "inventory")
-    reports.export_reports({"full": full, "filtered": filtered}, path)
-    back = reports.read_report_set(spark, path, INVENTORY_REPORT)
+    dates = reports.export_reports({"full": full, "filtered": filtered}, path)
+    back = reports.read_report_set(spark, path, INVENTORY_REPORT, dates)
     return back.select("report", "item_id", "warehouse_id", "current_stock", "last_order_date", "days_since_last_order")
