@@ -35,4 +35,4 @@ updated AS (
 SELECT 'full' AS report, item_id, warehouse_id, current_stock, coalesce(strftime(last_order_date, '%Y-%m-%d'), '') AS last_order_date, days_since_last_order FROM updated
 UNION ALL
 SELECT 'filtered', item_id, warehouse_id, current_stock, coalesce(strftime(last_order_date, '%Y-%m-%d'), ''), days_since_last_order FROM updated
-WHERE item_id IN (SELECT asin FROM (SELECT DISTINCT asin FROM ledger_entries WHERE asin IS NOT NULL ORDER BY asin LIMIT 10)) AND warehouse_id IN (SELECT location FROM (SELECT DISTINCT location FROM ledger_entries WHERE location IS NOT NULL ORDER BY location LIMIT 3))
+WHERE item_id IN (SELECT asin FROM (SELECT DISTINCT asin FROM ledger_entries WHERE asin IS NOT NULL ORDER BY asin LIMIT 10)) AND warehouse_id IN (SELECT location FROM (SELECT DISTINCT location FROM ledger_entries WHERE location IS NOT NULL AND asin IN (SELECT asin FROM (SELECT DISTINCT asin FROM ledger_entries WHERE asin IS NOT NULL ORDER BY asin LIMIT 10)) ORDER BY location LIMIT 2))
