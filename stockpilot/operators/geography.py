@@ -53,6 +53,7 @@ def nearest_warehouse(destinations: DataFrame, candidates: DataFrame) -> DataFra
     higher-order functions inside the JVM, and the per-chunk winners are
     reduced with ``min`` on ``(distance, priority, warehouse_id)``.
     """
+    candidates = candidates.checkpoint(eager=True)
     n = candidates.count()
     if n == 0:
         return destinations.select(
@@ -116,6 +117,8 @@ def _with_distance(sales: DataFrame, coords: DataFrame, warehouses: DataFrame,
     else:
         dest = coords.select("postal_code", F.col("lat").alias("dest_lat"), F.col("lon").alias("dest_lon"))
     dest = with_point_terms(dest, "dest_lat", "dest_lon", prefix="dest_").drop("dest_lat", "dest_lon")
+    # A derived dimension, used for a size check and a join: compute it once.
+    dest = dest.checkpoint(eager=True)
     out = (
         sales.withColumn("_wh_key", strip_space("warehouse_id"))
         .join(bounded_broadcast(wh), "_wh_key", "left")

@@ -20,6 +20,7 @@ leaves earlier tables in place.
 from __future__ import annotations
 
 import datetime as dt
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -106,9 +107,22 @@ def weekly_training_table(sales: DataFrame, profile: DataFrame,
     return weekly.weekly_feature_table(weekly.weekly_demand(maj_lines), settings)
 
 
+# Training rows per partition of the boosted-tree input.
+ROWS_PER_TRAINING_PARTITION = 1_000_000
+
+
 def fit_weekly_model(training: DataFrame, settings: ForecastSettings = DEFAULT_SETTINGS) -> SeriesModelResult:
-    """Encode and fit once; the training rows are checkpointed for the many tree passes."""
+    """Encode and fit once; the training rows are checkpointed for the many tree passes.
+
+    Every boosting round makes several passes over the rows, so they are
+    spread over at least the cluster's parallelism (more when large) and
+    written once to the shared checkpoint folder.
+    """
     training = training.checkpoint(eager=True)
+    n_rows = training.count()
+    parallelism = training.sparkSession.sparkContext.defaultParallelism
+    n_parts = max(parallelism, math.ceil(n_rows / ROWS_PER_TRAINING_PARTITION))
+    training = training.repartition(n_parts).checkpoint(eager=True)
     encoder = weekly.FeatureEncoder.fit(training)
     encoded = encoder.transform(training)
     model = weekly.train_weekly_model(encoded, settings)
