@@ -71,7 +71,10 @@ def nearest_warehouse(destinations: DataFrame, candidates: DataFrame) -> DataFra
         dests = destinations.withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.lit(n_chunks - 1))))
     else:
         dests = destinations.withColumn("_chunk", F.lit(0))
-    dests = with_point_terms(dests)
+    # Scoring is the costly step: spread the destinations over every core,
+    # even when an upstream aggregation left them in a single partition.
+    parallelism = destinations.sparkSession.sparkContext.defaultParallelism
+    dests = with_point_terms(dests).repartition(parallelism)
 
     def pair(c):
         t = pair_terms(F.col("beta"), F.col("lam"), F.col("cos_beta"), c["beta"], c["lam"], c["cos_beta"])
@@ -81,7 +84,8 @@ def nearest_warehouse(destinations: DataFrame, candidates: DataFrame) -> DataFra
         km = km_from_terms(t["hav"], t["sp2"], t["cp2"], t["sq2"], t["cq2"])
         return F.struct(km.alias("km"), t["priority"].alias("priority"), t["warehouse_id"].alias("warehouse_id"))
 
-    scored = dests.join(bounded_broadcast(chunks, max_rows=n_chunks), "_chunk").select(
+    # At most n_chunks rows of at most CANDIDATE_CHUNK warehouses each: bounded by construction.
+    scored = dests.join(F.broadcast(chunks), "_chunk").select(
         "postal_code", F.array_min(F.transform(F.transform("_cands", pair), score)).alias("best")
     )
     if n_chunks > 1:

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockpilot.functions.dates import as_date_literal
-from stockpilot.operators.lookups import bounded_broadcast
 
 PAIR = ["item_id", "warehouse_id"]
 SUMMARY_COLUMNS = ["item_id", "warehouse_id", "current_stock", "last_order_date", "days_since_last_order"]
@@ -107,7 +106,7 @@ def upsert_by_key(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
 
     Columns are matched by name; a column missing on one side is null there.
     """
-    new_keys = bounded_broadcast(new.select(*[F.col(k).alias(f"_k_{k}") for k in keys]).distinct())
+    new_keys = new.select(*[F.col(k).alias(f"_k_{k}") for k in keys]).distinct()
     cond = [old[k].eqNullSafe(new_keys[f"_k_{k}"]) for k in keys]
     kept = old.join(new_keys, cond, "left_anti")
     return kept.unionByName(new, allowMissingColumns=True)

@@ -1,8 +1,11 @@
 """Dimension lookups: warehouse clusters and postal-code coordinates.
 
-Dimensions are joined to fact tables by broadcast only after their row count
-has been checked against a limit; beyond it the join is left to a shuffle,
-where adaptive execution splits hot keys.
+File-backed dimensions are joined to fact tables by broadcast only after their
+row count has been checked against a limit; beyond it the join is left to a
+shuffle, where adaptive execution splits hot keys. Tables derived from the
+facts (one row per series, say) are joined plainly: their size grows with the
+data, and adaptive execution turns such a join into a broadcast only when the
+measured size of the materialized side allows it.
 """
 
 from __future__ import annotations

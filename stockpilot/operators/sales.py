@@ -43,8 +43,12 @@ def combine_sales(history: DataFrame, upload: DataFrame, cluster_lookup: DataFra
     Stored cluster labels are discarded: every line takes the cluster of its
     (possibly reassigned) warehouse, else ``'Unknown'``. Lines equal in all
     eight columns, nulls equal, become one.
+
+    Removing stored copies first is subsumed by the final ``distinct``:
+    reassignment and clustering depend only on a line's own values, so copies
+    stay copies. One aggregation (combined map-side) does both.
     """
-    hist = dedup_shipments(history).select(*SALES_COLUMNS)
+    hist = history.select(*SALES_COLUMNS)
     lines = union_sales(hist, upload.select(*[c for c in SALES_COLUMNS if c != "cluster"]))
     lines = reassign_warehouse(lines, coords, warehouses, settings.max_ship_km)
     lines = assign_cluster(lines, cluster_lookup, how="left")

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockpilot.config import DEFAULT_SETTINGS, MAJORITY, MINORITY, SERIES_KEYS, ForecastSettings
-from stockpilot.operators.lookups import bounded_broadcast
 from stockpilot.operators.ranking import global_running
 from stockpilot.sources.schemas import REVENUE
 
@@ -64,11 +63,10 @@ def order_segments(segments: DataFrame) -> DataFrame:
 
 def segment_sales(sales: DataFrame, segments: DataFrame) -> DataFrame:
     """Tag each series line with its series' category (lines without an item drop out)."""
-    seg = bounded_broadcast(segments.select(*K, "category"))
-    return series_rows(sales).join(seg, K, "inner")
+    return series_rows(sales).join(segments.select(*K, "category"), K, "inner")
 
 
 def restrict_to(sales: DataFrame, segments: DataFrame, category: str) -> DataFrame:
     """The lines of the series in one category (a semi-join)."""
-    keys = bounded_broadcast(segments.where(F.col("category") == category).select(*K))
+    keys = segments.where(F.col("category") == category).select(*K)
     return series_rows(sales).join(keys, K, "left_semi")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stockpilot.config import SERIES_KEYS
 from stockpilot.functions.text import lenient_long, strip_space
-from stockpilot.operators.lookups import assign_cluster, bounded_broadcast
+from stockpilot.operators.lookups import assign_cluster
 
 K = list(SERIES_KEYS)
 
@@ -55,7 +55,7 @@ def latest_snapshot(clustered: DataFrame) -> DataFrame:
     """
     rows = clustered.where(F.col("item_id").isNotNull())
     latest = rows.groupBy(*K).agg(F.max("ledger_date").alias("_latest"))
-    return rows.join(bounded_broadcast(latest), K, "inner").where(
+    return rows.join(latest, K, "inner").where(
         F.col("ledger_date") == F.col("_latest")
     ).select("seq", "item_id", "cluster", "warehouse_id", "ledger_date", "balance")
 
@@ -67,7 +67,7 @@ def cluster_stock(snapshot: DataFrame) -> DataFrame:
 
 def attach_stock(df: DataFrame, stock: DataFrame) -> DataFrame:
     """Add ``stock_available`` (0 when the ledger has none for the series)."""
-    return df.join(bounded_broadcast(stock), K, "left").withColumn(
+    return df.join(stock, K, "left").withColumn(
         "stock_available", F.coalesce(F.col("stock_available"), F.lit(0)).cast("bigint")
     )
 

@@ -8,6 +8,19 @@ from stockpilot.operators.lookups import clean_coordinates, unpivot_cluster_map
 from stockpilot.sources import readers
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least one partition per core.
+
+    A large table arrives in many files and row groups and is read in
+    parallel as it is; a table stored as one row group is read by one task,
+    and then a round-robin repartition lets the per-row work use every core.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 class InputTables:
     """Typed access to the input tables under one folder.
 
@@ -25,7 +38,7 @@ class InputTables:
 
     def history(self) -> DataFrame:
         """Stored shipment lines, as stored (dirty warehouse ids, stale clusters)."""
-        return readers.read_shipment_history(self.spark, self.path("shipment_history"))
+        return spread(readers.read_shipment_history(self.spark, self.path("shipment_history")))
 
     def upload_report(self) -> DataFrame:
         return readers.read_shipment_report(self.spark, self.path("shipment_upload"))
@@ -35,7 +48,7 @@ class InputTables:
         return readers.load_shipment_upload(self.upload_report())
 
     def ledger(self) -> DataFrame:
-        return readers.read_ledger_report(self.spark, self.path("ledger_entries"))
+        return spread(readers.read_ledger_report(self.spark, self.path("ledger_entries")))
 
     def warehouses(self) -> DataFrame:
         return readers.read_warehouses(self.spark, self.path("warehouses"))
