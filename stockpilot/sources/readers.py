@@ -21,6 +21,14 @@ from stockpilot.sources.store import _Hadoop
 PARQUET = "parquet"
 CSV = "csv"
 
+# Report header names whose column name is not simply the header in snake case.
+REPORT_ALIASES = {
+    "date": "ledger_date",
+    "ending_warehouse_balance": "ending_balance",
+    "starting_warehouse_balance": "starting_balance",
+    "amazon_order_id": "order_id",
+}
+
 
 def _snake(name: str) -> str:
     """Report header -> column name: ``Customer Shipment Date`` -> ``customer_shipment_date``."""
@@ -41,7 +49,10 @@ def read_typed(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
         raw = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path)
     else:
         raise ValueError(f"unsupported report format {fmt!r}")
-    by_name = {_snake(c): c for c in raw.columns}
+    by_name = {}
+    for c in raw.columns:
+        name = _snake(c)
+        by_name.setdefault(REPORT_ALIASES.get(name, name), c)
     cols = []
     for field in schema.fields:
         source = by_name.get(field.name)
@@ -69,8 +80,16 @@ def read_shipment_report(spark: SparkSession, path: str, fmt: str = PARQUET) ->
 
 
 def read_ledger_report(spark: SparkSession, path: str, fmt: str = PARQUET) -> DataFrame:
-    """Ledger report rows. ``entry_id`` carries the file order (see ``normalize_ledger``)."""
-    return read_typed(spark, path, schemas.LEDGER_REPORT, fmt)
+    """Ledger report rows; ``entry_id`` carries the file order.
+
+    A report export without an ``entry_id`` column gets one at the scan: ids
+    grow with the row position inside each file, which is the order the
+    inventory summary breaks same-day ties by.
+    """
+    df = read_typed(spark, path, schemas.LEDGER_REPORT, fmt)
+    if fmt == CSV:
+        df = df.withColumn("entry_id", F.coalesce(F.col("entry_id"), F.monotonically_increasing_id()))
+    return df
 
 
 def read_warehouses(spark: SparkSession, path: str, fmt: str = PARQUET) -> DataFrame:
@@ -122,20 +141,29 @@ def load_shipment_upload(report: DataFrame) -> DataFrame:
 def read_stored_history(spark: SparkSession, path: str) -> DataFrame:
     """Read the stored shipment history, dropping empty rows and then empty columns.
 
-    Column names are trimmed. A row is empty when every column but ``row_no``
-    is null. After those rows are gone, any column null in every remaining
-    row is dropped (``row_no`` always stays). One pass over the table counts
-    the non-null values of every column.
+    A row is empty when every column but ``row_no`` is null; ``row_no``
+    always stays.
+    """
+    return read_table(spark, path, keep=("row_no",))
+
+
+def read_table(spark: SparkSession, path: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Read a stored table whole, without empty rows and then without empty columns.
+
+    Column names are trimmed. A row is empty when every column outside
+    ``keep`` is null. After those rows are gone, any column null in every
+    remaining row is dropped (``keep`` columns always stay). One pass over
+    the table counts the non-null values of every column.
     """
     raw = spark.read.parquet(path)
     raw = raw.toDF(*[c.strip() for c in raw.columns])
-    payload = [c for c in raw.columns if c != "row_no"]
+    payload = [c for c in raw.columns if c not in keep]
     if payload:
         kept = raw.dropna(how="all", subset=payload)
     else:
         kept = raw
     counts = kept.agg(*[F.count(F.col(f"`{c}`")).alias(c) for c in payload]).first()
-    filled = [c for c in kept.columns if c == "row_no" or (counts is not None and counts[c] > 0)]
+    filled = [c for c in kept.columns if c in keep or (counts is not None and counts[c] > 0)]
     return kept.select(*[F.col(f"`{c}`") for c in filled])
 
 

@@ -284,3 +284,25 @@ def test_weekly_model_beats_constant(spark):
     nxt = weekly.next_week_features(wk.select("item_id", "cluster").distinct(), D(2024, 7, 21))
     demand = weekly.weekly_majority_demand(fitted.model.transform(fitted.encoder.transform(nxt))).collect()
     assert len(demand) == 3 and all(r["predicted_demand"] >= 0 for r in demand)
+
+
+def test_csv_reports_by_header_name(spark, scratch):
+    # Made-up ledger export in the report's own header names and text values.
+    path = f"{scratch}/ledger.csv"
+    with open(path, "w") as f:
+        f.write("Date,ASIN,Location,Ending Warehouse Balance,Disposition\n")
+        f.write("2025-07-01,A, W1 ,12.7,SELLABLE\n")
+        f.write("2025-07-02,A,W1,x,SELLABLE\n")
+        f.write(",A,W1,,DEFECTIVE\n")
+    raw = readers.read_ledger_report(spark, path, fmt="csv")
+    out = stock.normalize_ledger(raw).orderBy("seq").collect()
+    assert [(r["ledger_date"], r["warehouse_id"], r["balance"]) for r in out] == [
+        (D(2025, 7, 1), "W1", 12), (D(2025, 7, 2), "W1", 0), (None, "W1", 0)
+    ]
+
+
+def test_read_table_drops_empty_rows_then_columns(spark, scratch):
+    path = f"{scratch}/t"
+    spark.createDataFrame([(1, "a", None), (2, None, None), (3, "b", None)], "row_no long, x string, y string").write.parquet(path)
+    out = readers.read_table(spark, path, keep=("row_no",))
+    assert out.columns == ["row_no", "x"] and sorted(r["row_no"] for r in out.collect()) == [1, 3]
