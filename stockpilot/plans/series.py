@@ -252,3 +252,34 @@ def forecast_weekly_minority(spark: SparkSession, tables_dir: str, settings: For
     """Run-rate demand of active Minority series for next week."""
     _, profile, _ = _profile(spark, tables_dir, settings)
     return forecast.weekly_minority_forecasts(profile, settings).select(*forecast.FORECAST_COLUMNS)
+
+
+# ---- accuracy ----------------------------------------------------------------
+
+def monthly_forecast_backtest(spark: SparkSession, tables_dir: str, horizon_days: int = 30,
+                              settings: ForecastSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Monthly forecasts made ``horizon_days`` before the latest shipment, against what shipped.
+
+    Only lines dated on or before the cutoff are known to the forecast:
+    segments, buckets and activity are computed from them with the cutoff as
+    anchor. ``actual_quantity`` is what each forecast series then shipped
+    after the cutoff up to the latest shipment date (0 when nothing).
+    """
+    sales, anchor = history_sales(spark, tables_dir)
+    if anchor is None:
+        cutoff = None
+    else:
+        cutoff = anchor - dt.timedelta(days=horizon_days)
+    past = sales.where(F.col("ship_date") <= F.lit(cutoff).cast("date"))
+    fc = forecast.monthly_forecasts(forecast.segmented_profile(past, cutoff, settings), settings)
+    later = sales.where(
+        (F.col("ship_date") > F.lit(cutoff).cast("date")) & (F.col("ship_date") <= F.lit(anchor).cast("date"))
+    )
+    actual = segments.series_rows(later).groupBy(*K).agg(
+        F.coalesce(F.sum(F.coalesce(F.col("quantity"), F.lit(0))), F.lit(0)).cast("bigint").alias("actual_quantity")
+    )
+    out = fc.join(actual, K, "left").withColumn("actual_quantity", F.coalesce(F.col("actual_quantity"), F.lit(0)).cast("bigint"))
+    return out.select(
+        *K, "category", "predicted_demand", "actual_quantity",
+        F.abs(F.col("predicted_demand") - F.col("actual_quantity")).cast("bigint").alias("abs_error"),
+    )
