@@ -13,6 +13,7 @@ shared folder the cluster names for recoverable state.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,13 +23,22 @@ _VERSION_PREFIX = "v="
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` for this session."""
+    """The shared folder named by ``spark.checkpoint.dir`` for this session.
+
+    A session in local mode without the setting gets a fresh temporary folder
+    (there is only one machine); on a cluster the setting is required.
+    """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if spark.sparkContext.master.startswith("local"):
+        folder = tempfile.mkdtemp(prefix="stockpilot-")
+        spark.sparkContext.setCheckpointDir(folder)
+        spark.conf.set("spark.checkpoint.dir", folder)
+        return folder
     raise RuntimeError(
         "spark.checkpoint.dir is not set: name a folder every executor can reach "
         "(for example on HDFS or object storage) so that jobs can store tables and "

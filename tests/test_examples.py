@@ -306,3 +306,24 @@ def test_read_table_drops_empty_rows_then_columns(spark, scratch):
     spark.createDataFrame([(1, "a", None), (2, None, None), (3, "b", None)], "row_no long, x string, y string").write.parquet(path)
     out = readers.read_table(spark, path, keep=("row_no",))
     assert out.columns == ["row_no", "x"] and sorted(r["row_no"] for r in out.collect()) == [1, 3]
+
+
+def test_empty_upload_writes_nothing(spark, scratch):
+    from stockpilot.plans.inventory import INVENTORY_SUMMARY, apply_ledger
+    from stockpilot.sources.store import TableStore
+
+    store = TableStore(spark, f"{scratch}/store")
+    seed = f"{scratch}/seed"
+    spark.createDataFrame([("A", "W", 5, "2025-01-02", 3), ("B", "W", 0, "", None)],
+                          "item_id string, warehouse_id string, current_stock long, last_order_date string, days_since_last_order long"
+                          ).write.parquet(seed)
+    empty = spark.createDataFrame([], "seq long, ledger_date date, item_id string, warehouse_id string, balance long")
+    out = apply_ledger(store, empty, D(2025, 1, 10), seed_path=seed)
+    assert store.committed_versions(INVENTORY_SUMMARY) == []
+    assert rows(out, "item_id", "current_stock", "last_order_date") == [("A", 5, D(2025, 1, 2)), ("B", 0, None)]
+    new = spark.createDataFrame([(1, D(2025, 1, 5), "A", "W", 4)], "seq long, ledger_date date, item_id string, warehouse_id string, balance long")
+    apply_ledger(store, new, D(2025, 1, 10), seed_path=seed)
+    stored = store.read(INVENTORY_SUMMARY)
+    assert store.committed_versions(INVENTORY_SUMMARY) == [0]
+    # The new row saw no fall: its missing date ranks above the stored date, so it wins.
+    assert rows(stored, "item_id", "current_stock", "last_order_date") == [("A", 4, "")]
