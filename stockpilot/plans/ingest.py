@@ -11,7 +11,7 @@ from stockpilot.operators import sales as sales_ops
 from stockpilot.plans.forecast import write_combined_sales
 from stockpilot.plans.inputs import InputTables
 from stockpilot.sources import readers
-from stockpilot.sources.store import TableStore, _Hadoop
+from stockpilot.sources.store import TableStore, HadoopFiles
 
 
 def load_shipment_upload(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,7 +83,7 @@ def append_aligned(spark: SparkSession, target_path: str, new: DataFrame) -> Dat
     new rows are null. A missing or empty target is written with the new
     rows' own columns. Returns the table as read back.
     """
-    fs = _Hadoop(spark)
+    fs = HadoopFiles(spark)
     target = spark.read.parquet(target_path) if fs.exists(target_path) else None
     if target is None or target.isEmpty():
         new.write.mode("overwrite").parquet(target_path)

@@ -1,4 +1,4 @@
--- append_upload_to_history: reference result in DuckDB SQL over the input tables (views named after the tables).
+-- append_upload_to_history: expected result in DuckDB SQL over the input tables (views named after the tables).
 WITH upload AS (
   SELECT line_no,
          CASE WHEN regexp_matches(substr(customer_shipment_date, 1, 10), '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')

@@ -1,4 +1,4 @@
--- assign_cluster_ledger: reference result in DuckDB SQL over the input tables (views named after the tables).
+-- assign_cluster_ledger: expected result in DuckDB SQL over the input tables (views named after the tables).
 WITH cm_long AS (
   SELECT cluster, seq, member FROM (UNPIVOT cluster_map ON COLUMNS(* EXCLUDE (cluster, seq)) INTO NAME slot VALUE member)
   WHERE member IS NOT NULL

@@ -1,4 +1,4 @@
--- current_stock: reference result in DuckDB SQL over the input tables (views named after the tables).
+-- current_stock: expected result in DuckDB SQL over the input tables (views named after the tables).
 WITH pledger AS (
   SELECT entry_id AS seq, report_id, ledger_date, asin AS item_id, location AS warehouse_id, ending_balance::BIGINT AS balance
   FROM ledger_entries

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from stockpilot.functions.dates import ISO_DATE, leading_iso_date
 from stockpilot.functions.text import digits_to_long, lenient_long
 from stockpilot.sources import schemas
-from stockpilot.sources.store import _Hadoop
+from stockpilot.sources.store import HadoopFiles
 
 PARQUET = "parquet"
 CSV = "csv"
@@ -174,7 +174,7 @@ def read_summary_or_empty(spark: SparkSession, path: str | None) -> DataFrame:
     Extra stored columns are dropped and missing declared ones are null. Only
     a table that does not exist reads as empty; any other failure is raised.
     """
-    if path is None or not _Hadoop(spark).exists(path):
+    if path is None or not HadoopFiles(spark).exists(path):
         return spark.createDataFrame([], schemas.SUMMARY)
     return summary_from_stored(spark.read.parquet(path))
 

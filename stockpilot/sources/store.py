@@ -46,7 +46,7 @@ def shared_dir(spark: SparkSession) -> str:
     )
 
 
-class _Hadoop:
+class HadoopFiles:
     """File-system calls through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession):
@@ -71,14 +71,6 @@ class _Hadoop:
         fs, jpath = self._fs(path)
         fs.mkdirs(jpath)
 
-    def write_text(self, path: str, text: str) -> None:
-        fs, jpath = self._fs(path)
-        out = fs.create(jpath, True)
-        try:
-            out.write(bytearray(text.encode("utf-8")))
-        finally:
-            out.close()
-
 
 class TableStore:
     """Versioned Parquet tables under one root folder."""
@@ -86,7 +78,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.fs = _Hadoop(spark)
+        self.fs = HadoopFiles(spark)
 
     @classmethod
     def for_run(cls, spark: SparkSession, root: str | None = None) -> "TableStore":

@@ -35,7 +35,7 @@ def _rows(df):
                                               "days_since_last_order").collect())
 
 
-def _batch_reference(spark, t, ids, root):
+def _batch_result(spark, t, ids, root):
     store = TableStore(spark, root)
     ledger = t.ledger()
     for rid in ids:
@@ -48,7 +48,7 @@ def test_stream_equals_batch_per_report_with_restarts(spark, scratch):
     ledger = t.ledger()
     ids = [r[0] for r in ledger.select("report_id").distinct().orderBy("report_id").collect()]
     assert len(ids) > 1
-    expected = _rows(_batch_reference(spark, t, ids, f"{scratch}/batch"))
+    expected = _rows(_batch_result(spark, t, ids, f"{scratch}/batch"))
 
     store = TableStore(spark, f"{scratch}/store")
     files = f"{scratch}/files"
