@@ -22,16 +22,32 @@ from stockpilot.sources.store import TableStore
 K = list(SERIES_KEYS)
 
 
-def history_sales(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, dt.date | None]:
-    """History lines labelled with their warehouse's cluster, and the anchor date."""
+class AnchorDate:
+    """The latest history ship date, computed on first use only."""
+
+    def __init__(self, history: DataFrame):
+        self._history = history
+        self._value = None
+        self._known = False
+
+    def get(self) -> dt.date | None:
+        if not self._known:
+            self._value = recency.latest_date(self._history.select("ship_date"))
+            self._known = True
+        return self._value
+
+
+def history_sales(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, "AnchorDate"]:
+    """History lines labelled with their warehouse's cluster, and the anchor date (lazily)."""
     t = InputTables(spark, tables_dir)
-    sales = lookups.assign_cluster(t.history(), t.cluster_lookup(), how="left")
-    return sales, recency.latest_date(sales)
+    history = t.history()
+    sales = lookups.assign_cluster(history, t.cluster_lookup(), how="left")
+    return sales, AnchorDate(history)
 
 
 def _profile(spark: SparkSession, tables_dir: str, settings: ForecastSettings) -> tuple[DataFrame, DataFrame, dt.date | None]:
     sales, anchor = history_sales(spark, tables_dir)
-    return sales, forecast.segmented_profile(sales, anchor, settings), anchor
+    return sales, forecast.segmented_profile(sales, anchor.get(), settings), anchor.get()
 
 
 def series_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,7 +81,7 @@ def segment_sales(spark: SparkSession, tables_dir: str, settings: ForecastSettin
 def series_recency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Last shipment date per series and its days before the anchor."""
     sales, anchor = history_sales(spark, tables_dir)
-    return recency.series_recency(sales, anchor)
+    return recency.series_recency(sales, anchor.get())
 
 
 def filter_active(spark: SparkSession, tables_dir: str, settings: ForecastSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -89,13 +105,13 @@ def top_warehouses(spark: SparkSession, tables_dir: str, store_dir: str | None =
 def trailing_buckets(spark: SparkSession, tables_dir: str, settings: ForecastSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Twelve half-open 30-day quantity buckets per series, newest first."""
     sales, anchor = history_sales(spark, tables_dir)
-    return buckets.trailing_buckets(sales, anchor, closed=False, settings=settings)
+    return buckets.trailing_buckets(sales, anchor.get(), closed=False, settings=settings)
 
 
 def trailing_buckets_closed(spark: SparkSession, tables_dir: str, settings: ForecastSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Twelve closed 30-day quantity buckets per series, newest first."""
     sales, anchor = history_sales(spark, tables_dir)
-    return buckets.trailing_buckets(sales, anchor, closed=True, settings=settings)
+    return buckets.trailing_buckets(sales, anchor.get(), closed=True, settings=settings)
 
 
 def prior_mean(spark: SparkSession, tables_dir: str, settings: ForecastSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -265,7 +281,8 @@ def monthly_forecast_backtest(spark: SparkSession, tables_dir: str, horizon_days
     anchor. ``actual_quantity`` is what each forecast series then shipped
     after the cutoff up to the latest shipment date (0 when nothing).
     """
-    sales, anchor = history_sales(spark, tables_dir)
+    sales, latest = history_sales(spark, tables_dir)
+    anchor = latest.get()
     if anchor is None:
         cutoff = None
     else:
