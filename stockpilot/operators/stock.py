@@ -65,6 +65,19 @@ def cluster_stock(snapshot: DataFrame) -> DataFrame:
     return snapshot.groupBy(*K).agg(F.coalesce(F.sum("balance"), F.lit(0)).cast("bigint").alias("stock_available"))
 
 
+def latest_cluster_stock(clustered: DataFrame) -> DataFrame:
+    """``cluster_stock`` of the latest snapshot, by aggregation alone.
+
+    Balances are summed per series and ledger date (combined map-side), and
+    each series keeps the sum of its greatest date. Equal to summing
+    ``latest_snapshot``, without joining ledger rows back to their series.
+    """
+    daily = clustered.where(F.col("item_id").isNotNull() & F.col("ledger_date").isNotNull()).groupBy(*K, "ledger_date").agg(
+        F.coalesce(F.sum("balance"), F.lit(0)).alias("_day_sum")
+    )
+    return daily.groupBy(*K).agg(F.max_by("_day_sum", "ledger_date").cast("bigint").alias("stock_available"))
+
+
 def attach_stock(df: DataFrame, stock: DataFrame) -> DataFrame:
     """Add ``stock_available`` (0 when the ledger has none for the series)."""
     return df.join(stock, K, "left").withColumn(

@@ -33,7 +33,6 @@ from stockpilot.operators import buckets, segments, stock, weekly
 from stockpilot.operators import sales as sales_ops
 from stockpilot.operators import warehouses as wh_ops
 from stockpilot.operators.recency import active, latest_date
-from stockpilot.operators.segments import restrict_to
 from stockpilot.sources.store import TableStore
 
 K = list(SERIES_KEYS)
@@ -103,8 +102,18 @@ def weekly_minority_forecasts(profile: DataFrame, settings: ForecastSettings = D
 def weekly_training_table(sales: DataFrame, profile: DataFrame,
                           settings: ForecastSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Weekly feature rows of every Majority series."""
-    maj_lines = restrict_to(sales, profile, MAJORITY)
-    return weekly.weekly_feature_table(weekly.weekly_demand(maj_lines), settings)
+    return weekly.weekly_feature_table(majority_weekly_demand(sales, profile), settings)
+
+
+def majority_weekly_demand(sales: DataFrame, profile: DataFrame) -> DataFrame:
+    """Weekly demand of the Majority series.
+
+    Lines are first summed per series and week (combined map-side), and only
+    those week rows are then restricted to Majority series, so the shuffle
+    carries series-week totals rather than shipment lines.
+    """
+    keys = profile.where(F.col("category") == MAJORITY).select(*K)
+    return weekly.weekly_demand(sales).join(keys, K, "left_semi")
 
 
 # Training rows per partition of the boosted-tree input.
@@ -165,7 +174,7 @@ def build_plan(store: TableStore, history: DataFrame, upload: DataFrame, ledger:
             weekly_minority_forecasts(profile, settings)
         )
 
-    snapshot = stock.latest_snapshot(stock.assign_cluster_ledger(stock.normalize_ledger(ledger), cluster_lookup))
-    stock_table = stock.cluster_stock(snapshot)
+    clustered = stock.assign_cluster_ledger(stock.normalize_ledger(ledger), cluster_lookup)
+    stock_table = stock.latest_cluster_stock(clustered)
     top = store.overwrite(TOP_WAREHOUSES, wh_ops.top_warehouses(wh_ops.warehouse_revenue(combined), settings))
     return finish_plan(forecasts, stock_table, top, periods), anchor

@@ -172,7 +172,7 @@ def attach_top_warehouses(spark: SparkSession, tables_dir: str, settings: Foreca
 
 def _majority_weekly(spark: SparkSession, tables_dir: str, settings: ForecastSettings):
     sales, profile, anchor = _profile(spark, tables_dir, settings)
-    return sales, profile, anchor, weekly.weekly_demand(segments.restrict_to(sales, profile, MAJORITY))
+    return sales, profile, anchor, forecast.majority_weekly_demand(sales, profile)
 
 
 def weekly_demand(spark: SparkSession, tables_dir: str, settings: ForecastSettings = DEFAULT_SETTINGS) -> DataFrame:

@@ -327,3 +327,12 @@ def test_empty_upload_writes_nothing(spark, scratch):
     assert store.committed_versions(INVENTORY_SUMMARY) == [0]
     # The new row saw no fall: its missing date ranks above the stored date, so it wins.
     assert rows(stored, "item_id", "current_stock", "last_order_date") == [("A", 4, "")]
+
+
+def test_latest_cluster_stock_equals_snapshot_sum(spark):
+    data = [(i, D(2025, 1, 1 + i % 3) if i % 7 else None, f"I{i % 4}" if i % 11 else None, f"W{i % 5}", f"c{i % 2}", (i * 37) % 23 - 3 if i % 13 else None)
+            for i in range(200)]
+    led = spark.createDataFrame(data, "seq long, ledger_date date, item_id string, warehouse_id string, cluster string, balance long")
+    a = rows(stock.cluster_stock(stock.latest_snapshot(led)), "item_id", "cluster", "stock_available")
+    b = rows(stock.latest_cluster_stock(led), "item_id", "cluster", "stock_available")
+    assert a == b and len(a) > 0
