@@ -84,17 +84,25 @@ def last_week_quantity(weekly: DataFrame, majority: DataFrame) -> DataFrame:
     )
 
 
-def next_week_features(majority: DataFrame, anchor: dt.date | None) -> DataFrame:
+def next_week_features(majority: DataFrame, anchor: dt.date | None,
+                       last_week: DataFrame | None = None) -> DataFrame:
     """One scoring row per Majority series for the week containing ``anchor + 7``.
 
-    Lag, rolling mean and trend are 0 on these rows, so a score depends on
-    the calendar, the item and the cluster.
+    By default lag, rolling mean and trend are 0 on these rows, so a score
+    depends on the calendar, the item and the cluster. Given ``last_week``
+    (``last_week_quantity``), lag and rolling mean both take that quantity.
     """
     target = F.trunc(F.date_add(F.lit(anchor).cast("date"), 7), "week")
-    return calendar_features(majority.select(*K).withColumn("week_start", target)).select(
+    rows = majority.select(*K)
+    if last_week is None:
+        lag = F.lit(0).cast("bigint")
+    else:
+        rows = rows.join(last_week.select(*K, F.col("quantity").alias("_lw")), K, "left")
+        lag = F.coalesce(F.col("_lw"), F.lit(0)).cast("bigint")
+    return calendar_features(rows.withColumn("week_start", target)).select(
         *K, "week_start", "week_of_year", "month",
-        F.lit(0).cast("bigint").alias("lag_1_week"),
-        F.lit(0.0).alias("rolling_mean_4_weeks"),
+        lag.alias("lag_1_week"),
+        lag.cast("double").alias("rolling_mean_4_weeks"),
         F.lit(0.0).alias("sales_trend_last_4_weeks"),
     )
 

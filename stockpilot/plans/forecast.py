@@ -138,11 +138,20 @@ def fit_weekly_model(training: DataFrame, settings: ForecastSettings = DEFAULT_S
     return SeriesModelResult(model=model, encoder=encoder, training=encoded)
 
 
+CALENDAR_SCORING = "calendar"
+LAST_WEEK_SCORING = "last_week"
+
+
 def weekly_majority_forecasts(profile: DataFrame, fitted: SeriesModelResult, anchor: dt.date | None,
-                              settings: ForecastSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Model demand of active Majority series (no demand condition)."""
+                              settings: ForecastSettings = DEFAULT_SETTINGS,
+                              last_week: DataFrame | None = None) -> DataFrame:
+    """Model demand of active Majority series (no demand condition).
+
+    ``last_week`` (each Majority series' quantity in the latest observed
+    week) switches scoring rows from zero lag and mean to that quantity.
+    """
     majority = profile.where(F.col("category") == MAJORITY)
-    scoring = fitted.encoder.transform(weekly.next_week_features(majority, anchor))
+    scoring = fitted.encoder.transform(weekly.next_week_features(majority, anchor, last_week))
     scored = weekly.weekly_majority_demand(fitted.model.transform(scoring), settings)
     out = majority.select(*K, "last_order_date", "days_since_last_order", "category").join(scored, K, "inner")
     return active(out, WEEK, settings).select(*FORECAST_COLUMNS, "category")
@@ -156,9 +165,16 @@ def finish_plan(forecasts: DataFrame, stock_table: DataFrame, top: DataFrame, pe
 
 def build_plan(store: TableStore, history: DataFrame, upload: DataFrame, ledger: DataFrame,
                cluster_lookup: DataFrame, coords: DataFrame, warehouses: DataFrame,
-               unit: str, periods: int, settings: ForecastSettings = DEFAULT_SETTINGS) -> tuple[DataFrame, dt.date | None]:
-    """Run a whole forecast; returns the plan and the latest shipment date."""
+               unit: str, periods: int, settings: ForecastSettings = DEFAULT_SETTINGS,
+               scoring: str = CALENDAR_SCORING) -> tuple[DataFrame, dt.date | None]:
+    """Run a whole forecast; returns the plan and the latest shipment date.
+
+    ``scoring`` picks the weekly model's scoring rows: ``"calendar"`` (lag,
+    mean and trend 0) or ``"last_week"`` (lag and mean from the latest week).
+    """
     validate_horizon(unit, periods, settings)
+    if scoring not in (CALENDAR_SCORING, LAST_WEEK_SCORING):
+        raise ValueError(f"scoring must be {CALENDAR_SCORING!r} or {LAST_WEEK_SCORING!r}, got {scoring!r}")
     combined = sales_ops.combine_sales(history, upload, cluster_lookup, coords, warehouses, settings)
     combined = write_combined_sales(store, combined)
     anchor = latest_date(combined)
@@ -169,8 +185,12 @@ def build_plan(store: TableStore, history: DataFrame, upload: DataFrame, ledger:
     if unit == MONTH:
         forecasts = monthly_forecasts(profile, settings)
     else:
-        fitted = fit_weekly_model(weekly_training_table(combined, profile, settings), settings)
-        forecasts = weekly_majority_forecasts(profile, fitted, anchor, settings).unionByName(
+        demand = majority_weekly_demand(combined, profile)
+        fitted = fit_weekly_model(weekly.weekly_feature_table(demand, settings), settings)
+        last_week = None
+        if scoring == LAST_WEEK_SCORING:
+            last_week = weekly.last_week_quantity(demand, profile.where(F.col("category") == MAJORITY))
+        forecasts = weekly_majority_forecasts(profile, fitted, anchor, settings, last_week).unionByName(
             weekly_minority_forecasts(profile, settings)
         )
 

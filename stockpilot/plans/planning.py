@@ -12,14 +12,15 @@ from stockpilot.sources.store import TableStore
 
 
 def run_forecast(spark: SparkSession, tables_dir: str, unit: str, periods: int,
-                 store_dir: str | None = None, settings: ForecastSettings = DEFAULT_SETTINGS):
+                 store_dir: str | None = None, settings: ForecastSettings = DEFAULT_SETTINGS,
+                 scoring: str = forecast.CALENDAR_SCORING):
     """Validate the horizon, then build the plan; returns ``(plan, latest_date)``."""
     validate_horizon(unit, periods, settings)
     t = InputTables(spark, tables_dir)
     store = TableStore.for_run(spark, store_dir)
     return forecast.build_plan(
         store, t.history(), t.upload(), t.ledger(), t.cluster_lookup(), t.coordinates(), t.warehouses(),
-        unit, periods, settings,
+        unit, periods, settings, scoring,
     )
 
 
@@ -30,9 +31,9 @@ def monthly_plan(spark: SparkSession, tables_dir: str, periods: int = 1, store_d
 
 
 def weekly_plan(spark: SparkSession, tables_dir: str, periods: int = 1, store_dir: str | None = None,
-                settings: ForecastSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Weekly replenishment plan for ``periods`` weeks."""
-    return run_forecast(spark, tables_dir, WEEK, periods, store_dir, settings)[0]
+                settings: ForecastSettings = DEFAULT_SETTINGS, scoring: str = forecast.CALENDAR_SCORING) -> DataFrame:
+    """Weekly replenishment plan for ``periods`` weeks (see ``build_plan`` for ``scoring``)."""
+    return run_forecast(spark, tables_dir, WEEK, periods, store_dir, settings, scoring)[0]
 
 
 def forecast_entry(spark: SparkSession, tables_dir: str, unit: str = MONTH, periods: int = 1,

@@ -336,3 +336,12 @@ def test_latest_cluster_stock_equals_snapshot_sum(spark):
     a = rows(stock.cluster_stock(stock.latest_snapshot(led)), "item_id", "cluster", "stock_available")
     b = rows(stock.latest_cluster_stock(led), "item_id", "cluster", "stock_available")
     assert a == b and len(a) > 0
+
+
+def test_last_week_scoring_rows(spark):
+    maj = spark.createDataFrame([("A", "c"), ("B", "c")], "item_id string, cluster string")
+    lw = spark.createDataFrame([("A", "c", 7)], "item_id string, cluster string, quantity long")
+    out = {r["item_id"]: (r["lag_1_week"], r["rolling_mean_4_weeks"], r["week_start"])
+           for r in weekly.next_week_features(maj, D(2025, 6, 29), lw).collect()}
+    # 2025-06-29 + 7 days is Sunday 2025-07-06, in the week starting Monday 2025-06-30.
+    assert out == {"A": (7, 7.0, D(2025, 6, 30)), "B": (0, 0.0, D(2025, 6, 30))}
