@@ -300,3 +300,35 @@ def monthly_forecast_backtest(spark: SparkSession, tables_dir: str, horizon_days
         *K, "category", "predicted_demand", "actual_quantity",
         F.abs(F.col("predicted_demand") - F.col("actual_quantity")).cast("bigint").alias("abs_error"),
     )
+
+
+def weekly_model_holdout_error(spark: SparkSession, tables_dir: str, holdout_weeks: int = 4,
+                               settings: ForecastSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Held-out error of the weekly model: train before the last weeks, score them.
+
+    The weekly feature rows of the Majority series whose ``week_start`` falls
+    in the last ``holdout_weeks`` observed weeks are held out; the encoder and
+    the model are fitted on the earlier rows only. Features of held-out rows
+    come from each series' actual earlier weeks, so this is a one-week-ahead
+    test. ``rmse`` is in log space on the held-out rows; ``baseline_rmse`` is
+    that of predicting the training rows' mean log quantity.
+    """
+    features = weekly_feature_table(spark, tables_dir, settings)
+    last = features.agg(F.max("week_start").alias("w")).first()["w"]
+    if last is None:
+        first_holdout = None
+    else:
+        first_holdout = last - dt.timedelta(weeks=holdout_weeks - 1)
+    cut = F.col("week_start") >= F.lit(first_holdout).cast("date")
+    training = features.where(~cut)
+    holdout = features.where(cut)
+    fitted = forecast.fit_weekly_model(training, settings)
+    label = F.log1p(F.col("quantity").cast("double"))
+    mean_label = fitted.training.agg(F.avg(label).alias("m")).first()["m"]
+    scored = fitted.model.transform(fitted.encoder.transform(holdout)).withColumn("label", label)
+    return scored.agg(
+        F.lit(fitted.training.count()).cast("bigint").alias("training_rows"),
+        F.count(F.lit(1)).cast("bigint").alias("holdout_rows"),
+        F.sqrt(F.avg(F.pow(F.col("prediction") - F.col("label"), 2))).alias("rmse"),
+        F.sqrt(F.avg(F.pow(F.lit(mean_label) - F.col("label"), 2))).alias("baseline_rmse"),
+    )

@@ -345,3 +345,22 @@ def test_last_week_scoring_rows(spark):
            for r in weekly.next_week_features(maj, D(2025, 6, 29), lw).collect()}
     # 2025-06-29 + 7 days is Sunday 2025-07-06, in the week starting Monday 2025-06-30.
     assert out == {"A": (7, 7.0, D(2025, 6, 30)), "B": (0, 0.0, D(2025, 6, 30))}
+
+
+def test_weekly_model_beats_constant_on_held_out_weeks(spark):
+    # Made-up weekly series with a strong per-item level and a four-week cycle.
+    start = D(2024, 1, 1)
+    data = []
+    for item, level in (("A", 40), ("B", 3), ("C", 12), ("D", 25)):
+        for i in range(40):
+            data.append((item, "c", start + dt.timedelta(weeks=i), level + 2 * (i % 4)))
+    wk = spark.createDataFrame(data, "item_id string, cluster string, week_start date, quantity long")
+    feats = weekly.weekly_feature_table(wk)
+    cut = F.col("week_start") >= F.lit(start + dt.timedelta(weeks=36))
+    fitted = forecast.fit_weekly_model(feats.where(~cut), ForecastSettings(gbt_rounds=20))
+    label = F.log1p("quantity")
+    mean = fitted.training.agg(F.avg(label)).first()[0]
+    scored = fitted.model.transform(fitted.encoder.transform(feats.where(cut))).withColumn("label", label)
+    err = scored.agg(F.sqrt(F.avg(F.pow(F.col("prediction") - F.col("label"), 2))).alias("m"),
+                     F.sqrt(F.avg(F.pow(F.lit(mean) - F.col("label"), 2))).alias("b")).first()
+    assert err["m"] < 0.5 * err["b"]
