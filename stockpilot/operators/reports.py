@@ -45,8 +45,8 @@ def export_reports(reports: dict[str, DataFrame], path: str) -> list[str]:
 
     Each report becomes a ``report=<name>`` folder with a header row; dates
     are written as ``yyyy-MM-dd`` text, blank when null. Text is written
-    exactly, surrounding spaces included. Returns the names of the date
-    columns.
+    exactly, surrounding spaces included. ``path`` must not exist yet.
+    Returns the names of the date columns.
     """
     tagged = None
     dates = [c for df in reports.values() for c, t in df.dtypes if t == "date"]
@@ -60,8 +60,7 @@ def export_reports(reports: dict[str, DataFrame], path: str) -> list[str]:
         tagged = part if tagged is None else tagged.unionByName(part, allowMissingColumns=True)
     (
         tagged.repartition("report")
-        .write.mode("overwrite")
-        .partitionBy("report")
+        .write.partitionBy("report")
         .option("header", True)
         .option("compression", "gzip")
         .option("ignoreLeadingWhiteSpace", False)

@@ -80,13 +80,17 @@ def append_aligned(spark: SparkSession, target_path: str, new: DataFrame) -> Dat
     """Append ``new`` to the Parquet table at ``target_path`` under its columns.
 
     Columns the target lacks are dropped and target columns missing from the
-    new rows are null. A missing or empty target is written with the new
-    rows' own columns. Returns the table as read back.
+    new rows are null. A missing or empty target takes the new rows with
+    their own columns (an empty target's files hold no rows, so it is added
+    to rather than removed). Returns the table as read back.
     """
     fs = HadoopFiles(spark)
     target = spark.read.parquet(target_path) if fs.exists(target_path) else None
-    if target is None or target.isEmpty():
-        new.write.mode("overwrite").parquet(target_path)
+    if target is None:
+        new.write.parquet(target_path)
+    elif target.isEmpty():
+        new.write.mode("append").parquet(target_path)
+        return spark.read.schema(new.schema).parquet(target_path)
     else:
         present = set(new.columns)
         aligned = new.select(*[

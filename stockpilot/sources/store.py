@@ -1,10 +1,12 @@
 """A folder of versioned Parquet tables: the forecast's stored state.
 
 Plain Parquet has no atomic replace, so a table is a folder of numbered
-versions ``<root>/<name>/v=<n>``. A version counts once Spark's job commit has
-written its ``_SUCCESS`` marker, and readers take the highest committed one.
-A writer therefore never exposes a half-written table, and a version that is
-re-written after a failure simply replaces its unfinished files.
+versions ``<root>/<name>/v=<n>``. Every write of a version goes to a fresh
+attempt folder ``v=<n>/a-<id>``; a version counts once one of its attempts
+has Spark's job-commit marker ``_SUCCESS``, and readers take the highest
+committed version. A writer therefore never exposes a half-written table, a
+version re-written after a failure starts a new attempt, and nothing is ever
+deleted: an abandoned attempt is simply never read.
 
 The store lives on a file system every executor can reach. When no root is
 given it is a fresh folder under the session's ``spark.checkpoint.dir``, the
@@ -20,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 _VERSION_PREFIX = "v="
+_ATTEMPT_PREFIX = "a-"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -93,12 +96,20 @@ class TableStore:
     def version_dir(self, name: str, version: int) -> str:
         return f"{self.table_dir(name)}/{_VERSION_PREFIX}{version}"
 
+    def committed_attempt(self, name: str, version: int) -> str | None:
+        """The folder of the committed attempt of a version, if any."""
+        vdir = self.version_dir(name, version)
+        for entry in sorted(self.fs.list_dirs(vdir)):
+            if entry.startswith(_ATTEMPT_PREFIX) and self.fs.exists(f"{vdir}/{entry}/_SUCCESS"):
+                return f"{vdir}/{entry}"
+        return None
+
     def committed_versions(self, name: str) -> list[int]:
         versions = []
         for entry in self.fs.list_dirs(self.table_dir(name)):
             if entry.startswith(_VERSION_PREFIX) and entry[len(_VERSION_PREFIX):].isdigit():
                 v = int(entry[len(_VERSION_PREFIX):])
-                if self.fs.exists(f"{self.version_dir(name, v)}/_SUCCESS"):
+                if self.committed_attempt(name, v) is not None:
                     versions.append(v)
         return sorted(versions)
 
@@ -107,20 +118,20 @@ class TableStore:
         return versions[-1] if versions else None
 
     def is_committed(self, name: str, version: int) -> bool:
-        return self.fs.exists(f"{self.version_dir(name, version)}/_SUCCESS")
+        return self.committed_attempt(name, version) is not None
 
     def write_version(self, name: str, df: DataFrame, version: int) -> str:
-        """Write ``df`` as one version; an unfinished earlier try is replaced."""
-        path = self.version_dir(name, version)
-        df.write.mode("overwrite").parquet(path)
+        """Write ``df`` as a new attempt of one version; returns the attempt folder."""
+        path = f"{self.version_dir(name, version)}/{_ATTEMPT_PREFIX}{uuid.uuid4().hex}"
+        df.write.parquet(path)
         return path
 
     def overwrite(self, name: str, df: DataFrame) -> DataFrame:
         """Replace the table with ``df`` as a new version and read it back."""
         latest = self.latest_version(name)
         version = 0 if latest is None else latest + 1
-        self.write_version(name, df, version)
-        return self.spark.read.parquet(self.version_dir(name, version))
+        path = self.write_version(name, df, version)
+        return self.spark.read.parquet(path)
 
     def read(self, name: str, schema: T.StructType | None = None, version: int | None = None) -> DataFrame | None:
         """The latest committed version (or the given one); None when absent."""
@@ -128,7 +139,10 @@ class TableStore:
             version = self.latest_version(name)
             if version is None:
                 return None
+        path = self.committed_attempt(name, version)
+        if path is None:
+            return None
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(self.version_dir(name, version))
+        return reader.parquet(path)

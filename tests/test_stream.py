@@ -60,10 +60,15 @@ def test_stream_equals_batch_per_report_with_restarts(spark, scratch):
     _stage(spark, ledger, ids[0], f"{scratch}/work", files)
     run()
     # Simulate a crash inside the first step: output written, nothing committed.
-    for path in (f"{ckpt}/commits/0", f"{ckpt}/commits/.0.crc",
-                 f"{store.version_dir(INVENTORY_SUMMARY, 1)}/_SUCCESS", f"{store.version_dir(INVENTORY_SUMMARY, 1)}/._SUCCESS.crc"):
-        if os.path.exists(path):
-            os.remove(path)
+    attempt = store.committed_attempt(INVENTORY_SUMMARY, 1)
+    assert attempt is not None
+    removed = 0
+    for path in (f"{ckpt}/commits/0", f"{ckpt}/commits/.0.crc", f"{attempt}/_SUCCESS", f"{attempt}/._SUCCESS.crc"):
+        local = path[len("file:"):] if path.startswith("file:") else path
+        if os.path.exists(local):
+            os.remove(local)
+            removed += 1
+    assert removed >= 2 and not store.is_committed(INVENTORY_SUMMARY, 1)
     run()
     for rid in ids[1:]:
         _stage(spark, ledger, rid, f"{scratch}/work", files)
