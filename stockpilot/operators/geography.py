@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from stockpilot.functions.geo import km_from_terms, pair_terms, point_terms
 from stockpilot.functions.text import strip_space
 from stockpilot.operators.lookups import bounded_broadcast
+from stockpilot.sources.store import checkpointed
 
 # Candidate warehouses are compared in chunks of this many, carried as one
 # array per chunk so that no row is emitted per (destination, warehouse) pair.
@@ -53,7 +54,7 @@ def nearest_warehouse(destinations: DataFrame, candidates: DataFrame) -> DataFra
     higher-order functions inside the JVM, and the per-chunk winners are
     reduced with ``min`` on ``(distance, priority, warehouse_id)``.
     """
-    candidates = candidates.checkpoint(eager=True)
+    candidates = checkpointed(candidates)
     n = candidates.count()
     if n == 0:
         return destinations.select(
@@ -122,7 +123,7 @@ def _with_distance(sales: DataFrame, coords: DataFrame, warehouses: DataFrame,
         dest = coords.select("postal_code", F.col("lat").alias("dest_lat"), F.col("lon").alias("dest_lon"))
     dest = with_point_terms(dest, "dest_lat", "dest_lon", prefix="dest_").drop("dest_lat", "dest_lon")
     # A derived dimension, used for a size check and a join: compute it once.
-    dest = dest.checkpoint(eager=True)
+    dest = checkpointed(dest)
     out = (
         sales.withColumn("_wh_key", strip_space("warehouse_id"))
         .join(bounded_broadcast(wh), "_wh_key", "left")

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockpilot.sources.store import checkpointed
+
 
 def global_running(df: DataFrame, order: list[Column], value: str | None = None,
                    position_col: str = "position", running_col: str = "running") -> DataFrame:
@@ -26,7 +28,7 @@ def global_running(df: DataFrame, order: list[Column], value: str | None = None,
     n_parts = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", str(parts))))
     ranged = df.repartitionByRange(n_parts, *order).withColumn("_part", F.spark_partition_id())
     # Fix the partition numbers: a re-run of the range sampling could move rows.
-    ranged = ranged.checkpoint(eager=True)
+    ranged = checkpointed(ranged)
 
     local = Window.partitionBy("_part").orderBy(*order)
     frame = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)

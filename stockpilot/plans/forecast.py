@@ -33,7 +33,7 @@ from stockpilot.operators import buckets, segments, stock, weekly
 from stockpilot.operators import sales as sales_ops
 from stockpilot.operators import warehouses as wh_ops
 from stockpilot.operators.recency import active, latest_date
-from stockpilot.sources.store import TableStore
+from stockpilot.sources.store import checkpointed, TableStore
 
 K = list(SERIES_KEYS)
 
@@ -127,11 +127,11 @@ def fit_weekly_model(training: DataFrame, settings: ForecastSettings = DEFAULT_S
     spread over at least the cluster's parallelism (more when large) and
     written once to the shared checkpoint folder.
     """
-    training = training.checkpoint(eager=True)
+    training = checkpointed(training)
     n_rows = training.count()
     parallelism = training.sparkSession.sparkContext.defaultParallelism
     n_parts = max(parallelism, math.ceil(n_rows / ROWS_PER_TRAINING_PARTITION))
-    training = training.repartition(n_parts).checkpoint(eager=True)
+    training = checkpointed(training.repartition(n_parts))
     encoder = weekly.FeatureEncoder.fit(training)
     encoded = encoder.transform(training)
     model = weekly.train_weekly_model(encoded, settings)

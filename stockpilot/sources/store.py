@@ -15,6 +15,7 @@ shared folder the cluster names for recoverable state.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -26,27 +27,28 @@ _ATTEMPT_PREFIX = "a-"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` for this session.
+    """The shared folder of this session, named by ``spark.checkpoint.dir``.
 
     A session in local mode without the setting gets a fresh temporary folder
     (there is only one machine); on a cluster the setting is required.
     """
+    context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    if spark.sparkContext.master.startswith("local"):
-        folder = tempfile.mkdtemp(prefix="stockpilot-")
-        spark.sparkContext.setCheckpointDir(folder)
-        spark.conf.set("spark.checkpoint.dir", folder)
-        return folder
-    raise RuntimeError(
-        "spark.checkpoint.dir is not set: name a folder every executor can reach "
-        "(for example on HDFS or object storage) so that jobs can store tables and "
-        "cut lineage there"
-    )
+    if context.getCheckpointDir() is None:
+        if configured is None and not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: name a folder every executor can reach "
+                "(for example on HDFS or object storage) so that jobs can store tables and "
+                "cut lineage there"
+            )
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="stockpilot-"))
+    return (configured or context.getCheckpointDir()).rstrip("/")
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` stored in the shared folder, so that nothing before it is computed again."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
 
 
 class HadoopFiles:
