@@ -8,15 +8,13 @@ updates; a score is a sparse dot product with them.
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockpilot.llm.tables import held_out, labelled_sample, map_slices, read
+from stockpilot.llm.word_codes import WordCodes
 
 BUCKETS = 1 << 18
 #: Labelled documents to learn from, at most, and the parts that learn side by side.
@@ -29,40 +27,37 @@ THRESHOLD = 0.7
 #: A feature's value is this many times its share of the words.
 SCALE = 10.0
 
-_SHAPE = re.compile(r"([a-zß-öø-ÿ]+)|([A-ZÀ-ÖØ-Þ]+)|(\d+)|(.)\4*", re.S)
-_KNOWN_WORDS = 500_000
-
 
-class Words(dict):
-    """Hashes of a word and of its shape, remembered for frequent words."""
 
-    def __missing__(self, word: str) -> tuple[int, int]:
-        shape = "".join("a" if m[1] else "A" if m[2] else "0" if m[3] else m[4] if m[4].isascii() else "u" for m in _SHAPE.finditer(word))
-        codes = xxhash.xxh32_intdigest(word.lower()), xxhash.xxh32_intdigest(shape, 1)
-        if len(self) >= _KNOWN_WORDS:
-            self.clear()
-        self[word] = codes
-        return codes
+class Features:
+    """Buckets of the n-grams of a text, repeats included."""
 
+    def __init__(self):
+        self.codes = WordCodes()
+        kinds = np.arange(256, dtype=np.uint8)
+        for first, last, kind in (("a", "z", "a"), ("A", "Z", "A"), ("0", "9", "0"), ("\x80", "\xff", "a")):
+            kinds[ord(first):ord(last) + 1] = ord(kind)
+        self.kinds = kinds
 
-def features(text: str, known: Words) -> np.ndarray:
-    """Bucket of every n-gram of the text, repeats included."""
-    words = text.split()
-    if not words:
-        return np.zeros(0, np.int64)
-    codes = np.array([known[w] for w in words], np.uint64)
-    word, shape = codes[:, 0], codes[:, 1].copy()
-    shape[1:][word[1:] == word[:-1]] = 7
-    mix = np.uint64(0x9E3779B97F4A7C15)
+    def __call__(self, text: str) -> tuple[np.ndarray, int]:
+        """The buckets and the number of words."""
+        data = text.encode()
+        word = self.codes(data.lower())
+        if not len(word):
+            return np.zeros(0, np.int64), 0
+        kinds = self.kinds[np.frombuffer(data, np.uint8)]
+        # A word's shape has one sign for each run of like characters.
+        shape = self.codes(kinds[np.concatenate(([True], kinds[1:] != kinds[:-1]))])
+        shape[1:][word[1:] == word[:-1]] = 7
+        parts = [_grams(word, 1, 1), _grams(word, 2, 2), _grams(shape, 1, 3), _grams(shape, 2, 4), _grams(shape, 3, 5)]
+        return np.concatenate(parts).astype(np.int64), len(word)
 
-    def grams(codes: np.ndarray, n: int, kind: int) -> np.ndarray:
-        total = np.full(max(0, len(codes) - n + 1), kind, np.uint64)
-        for i in range(n):
-            total = (total ^ codes[i:len(codes) - n + 1 + i]) * mix
-        return total >> np.uint64(46)
 
-    parts = [grams(word, 1, 1), grams(word, 2, 2), grams(shape, 1, 3), grams(shape, 2, 4), grams(shape, 3, 5)]
-    return np.concatenate(parts).astype(np.int64)
+def _grams(codes: np.ndarray, n: int, kind: int) -> np.ndarray:
+    total = np.full(max(0, len(codes) - n + 1), kind, np.uint64)
+    for i in range(n if len(total) else 0):
+        total = (total ^ codes[i:len(codes) - n + 1 + i]) * np.uint64(0x9E3779B97F4A7C15)
+    return total >> np.uint64(46)
 
 
 def _sigmoid(x):
@@ -71,13 +66,12 @@ def _sigmoid(x):
 
 def train(texts: list[str], labels: list[int], epochs: int = EPOCHS) -> np.ndarray:
     """Weights of all buckets; the last one is the intercept."""
-    known = Words()
+    features = Features()
     rows = []
     for text, label in zip(texts, labels, strict=True):
-        found = features(text, known)
+        found, n_words = features(text)
         index, counts = np.unique(found, return_counts=True)
-        n_words = max(1, len(text.split()))
-        rows.append((np.append(index, BUCKETS), np.append(counts * (SCALE / n_words), 1.0), label))
+        rows.append((np.append(index, BUCKETS), np.append(counts * (SCALE / max(1, n_words)), 1.0), label))
     z, n = np.zeros(BUCKETS + 1), np.zeros(BUCKETS + 1)
 
     def weights(z, n):
@@ -115,11 +109,11 @@ def scores(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     sent = docs.sparkSession.sparkContext.broadcast(weights.astype(np.float32))
 
     def make():
-        w, known = sent.value, Words()
+        w, features = sent.value, Features()
 
         def score(text: str) -> float:
-            found = features(text, known)
-            return float(_sigmoid(w[found].sum(dtype=np.float64) * SCALE / max(1, len(text.split())) + w[BUCKETS]))
+            found, n_words = features(text)
+            return float(_sigmoid(w[found].sum(dtype=np.float64) * SCALE / max(1, n_words) + w[BUCKETS]))
         return lambda ids, texts: (ids, [score(t or "") for t in texts])
 
     return map_slices(docs.select(F.col("doc_id").cast("long"), "text"), make, "doc_id long, score double")

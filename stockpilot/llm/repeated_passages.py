@@ -19,34 +19,23 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockpilot.llm.fm_index import FmIndex
 from stockpilot.llm.tables import map_slices, read
+from stockpilot.llm.word_codes import WordCodes
 from stockpilot.sources.store import checkpointed
 
 WINDOW_WORDS = 13
 ANCHOR_WORDS = 5
+MOST_WINDOWS = 32
 #: Stretches per shard, about.
 SHARD_STRETCHES = 40_000
-_KNOWN_WORDS = 500_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-class Codes(dict):
-    """64-bit codes of words, remembered for frequent ones."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= _KNOWN_WORDS:
-            self.clear()
-        self[word] = code = xxhash.xxh64_intdigest(word)
-        return code
-
-    def of(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
-
-
 def _hashes(codes: np.ndarray, size: int) -> np.ndarray:
     """A hash of every ``size`` consecutive codes."""
     total = np.zeros(len(codes) - size + 1, np.uint64)
@@ -58,11 +47,19 @@ def _hashes(codes: np.ndarray, size: int) -> np.ndarray:
 
 def stretches(codes: np.ndarray, window: int = WINDOW_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Anchor, first word and number of windows of each stretch of a document with at least ``window`` words."""
-    groups = _hashes(codes, ANCHOR_WORDS)
-    inside = np.lib.stride_tricks.sliding_window_view(groups, window - ANCHOR_WORDS + 1)
-    at = inside.argmin(axis=1) + np.arange(len(inside))
-    first = np.flatnonzero(np.concatenate(([True], at[1:] != at[:-1])))
-    return groups[at[first]].view(np.int64), first, np.diff(np.append(first, len(at)))
+    anchors = _hashes(codes, ANCHOR_WORDS)
+    inside = window - ANCHOR_WORDS + 1
+    span = 1
+    while span < inside:  # smallest of ever more neighbours
+        step = min(span, inside - span)
+        anchors = np.minimum(anchors[step:], anchors[:-step])
+        span += step
+    new = np.concatenate(([True], anchors[1:] != anchors[:-1]))
+    first = np.flatnonzero(new)
+    # A text that repeats itself has long runs of one anchor: they are cut.
+    nth = np.arange(len(anchors)) - np.repeat(first, np.diff(np.append(first, len(anchors))))
+    first = np.flatnonzero(nth % MOST_WINDOWS == 0)
+    return anchors[first].view(np.int64), first, np.diff(np.append(first, len(anchors)))
 
 
 def _keys(codes: np.ndarray, first: np.ndarray, windows: np.ndarray, window: int) -> list[int]:
@@ -72,13 +69,13 @@ def _keys(codes: np.ndarray, first: np.ndarray, windows: np.ndarray, window: int
 
 
 def _anchors(window: int):
-    known = Codes()
+    code = WordCodes()
 
     def work(doc_ids, texts):
         ids, anchors = [], []
         for doc_id, text in zip(doc_ids, texts, strict=True):
-            if len(words := text.encode().split()) >= window:
-                found = np.unique(stretches(known.of(words), window)[0])
+            if len(codes := code(text.encode())) >= window:
+                found = np.unique(stretches(codes, window)[0])
                 anchors.append(found)
                 ids.append(np.full(len(found), doc_id))
         return (np.concatenate(ids), np.concatenate(anchors)) if ids else ([], [])
@@ -86,14 +83,14 @@ def _anchors(window: int):
 
 
 def _shared_stretches(window: int):
-    known = Codes()
+    code, unpack = WordCodes(), zstandard.ZstdDecompressor().decompress
 
     def work(doc_ids, texts, shared):
         rows = []
         for doc_id, text, own in zip(doc_ids, texts, shared, strict=True):
-            if len(words := text.encode().split()) < window:
+            codes = code(unpack(text))
+            if len(codes) < window:
                 continue
-            codes = known.of(words)
             anchors, first, windows = stretches(codes, window)
             some = np.isin(anchors, np.array(own, np.int64))
             anchors, first, windows = anchors[some], first[some], windows[some]
@@ -130,15 +127,16 @@ def first_holders(shard: pa.Table, window: int = WINDOW_WORDS) -> pa.Table:
 
 
 def _removal(window: int):
-    known = Codes()
+    code, unpack = WordCodes(), zstandard.ZstdDecompressor().decompress
 
     def work(doc_ids, texts, repeated):
         words, kept = [], []
         for text, found in zip(texts, repeated, strict=True):
-            own = text.encode().split()
+            text = unpack(text)
+            own = text.split()
             words.append(len(own))
             if found and len(own) >= window:
-                codes = known.of(own)
+                codes = code(text)
                 _, first, windows = stretches(codes, window)
                 marks = {f["key"]: f["marks"] for f in found}
                 change = np.zeros(len(own) + 1, np.int64)
@@ -154,6 +152,11 @@ def _removal(window: int):
     return work
 
 
+def _packed():
+    pack = zstandard.ZstdCompressor().compress
+    return lambda doc_ids, texts: (doc_ids, [pack(text.encode()) for text in texts])
+
+
 def without_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """(doc_id, n_words, n_removed, text) per row of ``docs``; ``text`` has the kept words, joined by spaces.
 
@@ -167,8 +170,10 @@ def without_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     common = anchors.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("anchor")
     shared = checkpointed(anchors.join(common, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("shared")))
 
+    # Texts are shuffled twice, compressed.
+    packed = map_slices(docs, _packed, "doc_id long, text binary")
     found = checkpointed(map_slices(
-        known.join(shared, "doc_id"), lambda: _shared_stretches(window), "doc_id long, anchor long, key long, codes binary"))
+        packed.join(shared, "doc_id"), lambda: _shared_stretches(window), "doc_id long, anchor long, key long, codes binary"))
     shards = max(1, found.count() // SHARD_STRETCHES)
     distinct = found.groupBy("anchor", "key").agg(
         F.first("codes").alias("codes"), F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
@@ -179,7 +184,7 @@ def without_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
                        F.lit(0), lambda a, b: a.bitwiseOR(b))
     marks = found.select("doc_id", "key").join(holders, "key").select("doc_id", "key", mark.alias("marks")).where("marks <> 0")
     repeated = marks.groupBy("doc_id").agg(F.collect_list(F.struct("key", "marks")).alias("repeated"))
-    return map_slices(docs.join(repeated, "doc_id", "left"), lambda: _removal(window), "doc_id long, n_words long, n_removed long, text string")
+    return map_slices(packed.join(repeated, "doc_id", "left"), lambda: _removal(window), "doc_id long, n_words long, n_removed long, text string")
 
 
 def document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
