@@ -31,6 +31,8 @@ from stockpilot.sources.store import checkpointed
 WINDOW_WORDS = 13
 ANCHOR_WORDS = 5
 MOST_WINDOWS = 32
+#: Bytes of a word's code that are sent to a shard.
+CODE_BYTES = 6
 #: Stretches per shard, about.
 SHARD_STRETCHES = 40_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -95,7 +97,8 @@ def _shared_stretches(window: int):
             some = np.isin(anchors, np.array(own, np.int64))
             anchors, first, windows = anchors[some], first[some], windows[some]
             keys = _keys(codes, first, windows, window)
-            own = {k: (doc_id, a, k, codes[f:f + n + window - 1].tobytes())
+            low = codes.view(np.uint8).reshape(-1, 8)[:, :CODE_BYTES]
+            own = {k: (doc_id, a, k, np.ascontiguousarray(low[f:f + n + window - 1]).tobytes())
                    for k, a, f, n in zip(keys, anchors.tolist(), first.tolist(), windows.tolist(), strict=True)}
             rows += own.values()
         return list(zip(*rows, strict=True)) or [[]] * 4
@@ -108,8 +111,10 @@ def first_holders(shard: pa.Table, window: int = WINDOW_WORDS) -> pa.Table:
     Stretches are left out if no document that has them comes after such a one.
     """
     raw = shard["codes"].to_pylist()
-    lengths = np.array([len(r) // 8 for r in raw])
-    index = FmIndex(np.frombuffer(b"".join(raw), np.uint64), lengths)
+    lengths = np.array([len(r) // CODE_BYTES for r in raw])
+    codes = np.zeros((lengths.sum(), 8), np.uint8)
+    codes[:, :CODE_BYTES] = np.frombuffer(b"".join(raw), np.uint8).reshape(-1, CODE_BYTES)
+    index = FmIndex(codes.view(np.uint64).ravel(), lengths)
     windows = lengths - window + 1
     own = np.repeat(np.arange(len(raw)), windows)
     nth = np.arange(len(own)) - np.repeat(np.cumsum(windows) - windows, windows)
@@ -172,9 +177,9 @@ def without_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
 
     # Texts are shuffled twice, compressed.
     packed = map_slices(docs, _packed, "doc_id long, text binary")
-    found = checkpointed(map_slices(
-        packed.join(shared, "doc_id"), lambda: _shared_stretches(window), "doc_id long, anchor long, key long, codes binary"))
-    shards = max(1, found.count() // SHARD_STRETCHES)
+    found = map_slices(packed.join(shared, "doc_id"), lambda: _shared_stretches(window), "doc_id long, anchor long, key long, codes binary")
+    stretches_found = shared.agg(F.sum(F.size("shared"))).first()[0] or 0
+    shards = 1 + stretches_found // SHARD_STRETCHES
     distinct = found.groupBy("anchor", "key").agg(
         F.first("codes").alias("codes"), F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
     holders = (distinct.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard"))
