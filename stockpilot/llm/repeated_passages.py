@@ -61,7 +61,7 @@ def stretches(codes: np.ndarray, window: int = WINDOW_WORDS) -> tuple[np.ndarray
     # A text that repeats itself has long runs of one anchor: they are cut.
     nth = np.arange(len(anchors)) - np.repeat(first, np.diff(np.append(first, len(anchors))))
     first = np.flatnonzero(nth % MOST_WINDOWS == 0)
-    return anchors[first].view(np.int64), first, np.diff(np.append(first, len(anchors)))
+    return (anchors[first] >> np.uint64(16)).view(np.int64), first, np.diff(np.append(first, len(anchors)))
 
 
 def _keys(codes: np.ndarray, first: np.ndarray, windows: np.ndarray, window: int) -> list[int]:
@@ -90,9 +90,9 @@ def _shared_stretches(window: int):
     def work(doc_ids, texts, shared):
         rows = []
         for doc_id, text, own in zip(doc_ids, texts, shared, strict=True):
-            codes = code(unpack(text))
-            if len(codes) < window:
+            if not own:
                 continue
+            codes = code(unpack(text))
             anchors, first, windows = stretches(codes, window)
             some = np.isin(anchors, np.array(own, np.int64))
             anchors, first, windows = anchors[some], first[some], windows[some]
@@ -118,14 +118,12 @@ def first_holders(shard: pa.Table, window: int = WINDOW_WORDS) -> pa.Table:
     windows = lengths - window + 1
     own = np.repeat(np.arange(len(raw)), windows)
     nth = np.arange(len(own)) - np.repeat(np.cumsum(windows) - windows, windows)
-    low, high = index.search(index.starts[own] + nth, window)
-    # Different windows have separate ranges of suffixes; each range is reduced once.
-    ids = np.asarray(shard["first_id"])
-    holder = np.append(ids[np.searchsorted(index.starts, index.suffixes, side="right") - 1], np.iinfo(np.int64).max)
-    lows, which = np.unique(low, return_inverse=True)
-    highs = np.zeros(len(lows), np.int64)
-    highs[which] = high
-    smallest = np.minimum.reduceat(holder, np.column_stack((lows, highs)).ravel())[::2][which]
+    low, which = np.unique(index.search(index.starts[own] + nth, window), return_inverse=True)
+    # All windows are searched, so the suffixes of one end where the next begin, but for suffixes shorter than a window.
+    stretch = np.searchsorted(index.starts, index.suffixes, side="right") - 1
+    short = index.ends[stretch] - index.suffixes < window
+    holder = np.where(short, np.iinfo(np.int64).max, np.asarray(shard["first_id"])[stretch])
+    smallest = np.minimum.reduceat(holder, low)[which]
     by_stretch = np.split(smallest, np.cumsum(windows)[:-1])
     found = [(k, s) for k, s, last in zip(shard["key"].to_pylist(), by_stretch, shard["last_id"].to_pylist(), strict=True) if s.min() < last]
     return pa.table({"key": pa.array([k for k, _ in found], pa.int64()), "holders": pa.array([s for _, s in found], pa.list_(pa.int64()))})
@@ -175,9 +173,9 @@ def without_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     common = anchors.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("anchor")
     shared = checkpointed(anchors.join(common, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("shared")))
 
-    # Texts are shuffled twice, compressed.
+    # Both joins with the texts are left joins on the same side, so that they share one shuffle of the compressed texts.
     packed = map_slices(docs, _packed, "doc_id long, text binary")
-    found = map_slices(packed.join(shared, "doc_id"), lambda: _shared_stretches(window), "doc_id long, anchor long, key long, codes binary")
+    found = map_slices(packed.join(shared, "doc_id", "left"), lambda: _shared_stretches(window), "doc_id long, anchor long, key long, codes binary")
     stretches_found = shared.agg(F.sum(F.size("shared"))).first()[0] or 0
     shards = 1 + stretches_found // SHARD_STRETCHES
     distinct = found.groupBy("anchor", "key").agg(
