@@ -145,7 +145,8 @@ def draw(packed: DataFrame, sources: list[Source]) -> DataFrame:
     slots = drawn_slots(packed.sparkSession, sources)
     uses = slots.groupBy("number", "block").agg(F.count("*").alias("uses"))
     parts = packed.select("*", F.explode_outer("blocks").alias("part")).drop("blocks").select("*", "part.*").drop("part")
-    return parts.join(uses, ["number", "block"], "left")
+    # Spark takes the exploded slots for a small table; they grow with the corpus, so they are not broadcast.
+    return parts.join(uses.hint("merge"), ["number", "block"], "left")
 
 
 def _cut():
