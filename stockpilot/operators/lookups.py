@@ -26,8 +26,7 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     Counting a dimension is a cheap job; a larger table is returned unmarked
     so that Spark plans a shuffle join for it instead.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if df.count() <= max_rows else df
 
 
 def unpivot_cluster_map(wide: DataFrame) -> DataFrame:

@@ -41,7 +41,7 @@ def distinct_values(sources: dict[str, tuple[DataFrame, list[str]]]) -> DataFram
 
 
 def export_reports(reports: dict[str, DataFrame], path: str) -> list[str]:
-    """Write several reports into one gzip-compressed CSV set, one part per report.
+    """Write several reports into one gzip-compressed CSV set, one folder per report.
 
     Each report becomes a ``report=<name>`` folder with a header row; dates
     are written as ``yyyy-MM-dd`` text, blank when null. Text is written
@@ -59,8 +59,7 @@ def export_reports(reports: dict[str, DataFrame], path: str) -> list[str]:
         part = df.select(F.lit(name).alias("report"), *cols)
         tagged = part if tagged is None else tagged.unionByName(part, allowMissingColumns=True)
     (
-        tagged.repartition("report")
-        .write.partitionBy("report")
+        tagged.write.partitionBy("report")
         .option("header", True)
         .option("compression", "gzip")
         .option("ignoreLeadingWhiteSpace", False)

@@ -125,10 +125,13 @@ def fit_weekly_model(training: DataFrame, settings: ForecastSettings = DEFAULT_S
 
     Every boosting round makes several passes over the rows, so they are
     spread over at least the cluster's parallelism (more when large) and
-    written once to the shared checkpoint folder.
+    written once to the shared checkpoint folder. Without any rows (no
+    Majority series) there is no model.
     """
     training = checkpointed(training)
     n_rows = training.count()
+    if n_rows == 0:
+        return SeriesModelResult(model=None, encoder=None, training=training)
     parallelism = training.sparkSession.sparkContext.defaultParallelism
     n_parts = max(parallelism, math.ceil(n_rows / ROWS_PER_TRAINING_PARTITION))
     training = checkpointed(training.repartition(n_parts))
@@ -151,6 +154,9 @@ def weekly_majority_forecasts(profile: DataFrame, fitted: SeriesModelResult, anc
     week) switches scoring rows from zero lag and mean to that quantity.
     """
     majority = profile.where(F.col("category") == MAJORITY)
+    if fitted.model is None:
+        none = majority.where(F.lit(False)).withColumn("predicted_demand", F.lit(0).cast("bigint"))
+        return active(none, WEEK, settings).select(*FORECAST_COLUMNS, "category")
     scoring = fitted.encoder.transform(weekly.next_week_features(majority, anchor, last_week))
     scored = weekly.weekly_majority_demand(fitted.model.transform(scoring), settings)
     out = majority.select(*K, "last_order_date", "days_since_last_order", "category").join(scored, K, "inner")

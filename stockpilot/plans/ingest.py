@@ -81,11 +81,13 @@ def append_aligned(spark: SparkSession, target_path: str, new: DataFrame) -> Dat
 
     Columns the target lacks are dropped and target columns missing from the
     new rows are null. A missing or empty target takes the new rows with
-    their own columns (an empty target's files hold no rows, so it is added
-    to rather than removed). Returns the table as read back.
+    their own columns. An empty target's files are not removed, so its columns
+    are those of all its files: read it with ``mergeSchema``, as is done here.
+    Returns the table as read back.
     """
     fs = HadoopFiles(spark)
-    target = spark.read.parquet(target_path) if fs.exists(target_path) else None
+    reader = spark.read.option("mergeSchema", True)
+    target = reader.parquet(target_path) if fs.exists(target_path) else None
     if target is None:
         new.write.parquet(target_path)
     elif target.isEmpty():
@@ -98,4 +100,4 @@ def append_aligned(spark: SparkSession, target_path: str, new: DataFrame) -> Dat
             for f in target.schema.fields
         ])
         aligned.write.mode("append").parquet(target_path)
-    return spark.read.parquet(target_path)
+    return reader.parquet(target_path)

@@ -79,7 +79,7 @@ def apply_ledger(store: TableStore, ledger_rows: DataFrame, as_of: AsOf, seed_pa
     With no ledger rows nothing is written and the stored summary is
     returned. Otherwise the merged summary, zero stock dropped, becomes a new
     version (``version`` when given, for replay-safe streaming) and is
-    returned as read back. ``base_version`` pins the stored summary to merge
+    returned as read back. It is stored by date, undated rows last. ``base_version`` pins the stored summary to merge
     into; by default it is the latest.
     """
     if base_version is not None:
@@ -89,7 +89,7 @@ def apply_ledger(store: TableStore, ledger_rows: DataFrame, as_of: AsOf, seed_pa
     if ledger_rows.isEmpty():
         return base
     merged = inventory.drop_zero_stock(inventory.merge_summary(base, inventory.ledger_summary(ledger_rows, as_of)))
-    stored = to_stored(merged).orderBy(F.col("last_order_date").asc(), "item_id", "warehouse_id")
+    stored = to_stored(merged).orderBy(F.col("last_order_date") == "", "last_order_date", "item_id", "warehouse_id")
     if version is None:
         written = store.overwrite(INVENTORY_SUMMARY, stored)
     else:

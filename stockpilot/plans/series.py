@@ -226,10 +226,9 @@ def train_weekly_model(spark: SparkSession, tables_dir: str, settings: ForecastS
     """Fit the weekly model; one row describing what was fitted."""
     _, _, fitted = _fit(spark, tables_dir, settings)
     model = fitted.model
-    n_features = int(model.numFeatures)
-    rows = fitted.training.count()
+    size = (0, 0, 0) if model is None else (int(model.numFeatures), int(model.getNumTrees), int(model.totalNumNodes))
     return spark.createDataFrame(
-        [(rows, n_features, int(model.getNumTrees), int(model.totalNumNodes), settings.gbt_depth, settings.gbt_step)],
+        [(fitted.training.count(), *size, settings.gbt_depth, settings.gbt_step)],
         "training_rows bigint, num_features int, num_trees int, total_nodes int, max_depth int, step_size double",
     )
 
@@ -237,6 +236,8 @@ def train_weekly_model(spark: SparkSession, tables_dir: str, settings: ForecastS
 def weekly_model_training_error(spark: SparkSession, tables_dir: str, settings: ForecastSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Training RMSE in log space next to that of predicting the mean."""
     _, _, fitted = _fit(spark, tables_dir, settings)
+    if fitted.model is None:
+        return spark.createDataFrame([(0, None, None)], "training_rows bigint, rmse double, baseline_rmse double")
     scored = fitted.model.transform(fitted.training.withColumn("label", F.log1p(F.col("quantity").cast("double"))))
     stats = scored.agg(
         F.count(F.lit(1)).alias("training_rows"),
@@ -323,6 +324,9 @@ def weekly_model_holdout_error(spark: SparkSession, tables_dir: str, holdout_wee
     training = features.where(~cut)
     holdout = features.where(cut)
     fitted = forecast.fit_weekly_model(training, settings)
+    if fitted.model is None:
+        return spark.createDataFrame(
+            [(0, holdout.count(), None, None)], "training_rows bigint, holdout_rows bigint, rmse double, baseline_rmse double")
     label = F.log1p(F.col("quantity").cast("double"))
     mean_label = fitted.training.agg(F.avg(label).alias("m")).first()["m"]
     scored = fitted.model.transform(fitted.encoder.transform(holdout)).withColumn("label", label)

@@ -29,19 +29,23 @@ REPORT_ALIASES = {
     "amazon_order_id": "order_id",
 }
 
+# Ledger columns without which there would be no stock anywhere.
+LEDGER_REQUIRED = ("ledger_date", "asin", "location", "ending_balance")
+
 
 def _snake(name: str) -> str:
     """Report header -> column name: ``Customer Shipment Date`` -> ``customer_shipment_date``."""
     return re.sub(r"[^0-9a-z]+", "_", name.strip().lower()).strip("_")
 
 
-def read_typed(spark: SparkSession, path: str, schema: T.StructType, fmt: str = PARQUET) -> DataFrame:
+def read_typed(spark: SparkSession, path: str, schema: T.StructType, fmt: str = PARQUET,
+               required: tuple[str, ...] = ()) -> DataFrame:
     """Read a table or report export into exactly the columns of ``schema``.
 
     Parquet is read with the schema itself. CSV is read as text by header,
     headers are matched to column names case- and spacing-insensitively, and
     each column is cast with ``try_cast`` so that a bad value becomes null.
-    Columns absent from the file are null.
+    Columns absent from the file are null, unless they are ``required``.
     """
     if fmt == PARQUET:
         raw = spark.read.parquet(path)
@@ -53,6 +57,8 @@ def read_typed(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
     for c in raw.columns:
         name = _snake(c)
         by_name.setdefault(REPORT_ALIASES.get(name, name), c)
+    if missing := [name for name in required if name not in by_name]:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
     cols = []
     for field in schema.fields:
         source = by_name.get(field.name)
@@ -83,12 +89,16 @@ def read_ledger_report(spark: SparkSession, path: str, fmt: str = PARQUET) -> Da
     """Ledger report rows; ``entry_id`` carries the file order.
 
     A report export without an ``entry_id`` column gets one at the scan: ids
-    grow with the row position inside each file, which is the order the
-    inventory summary breaks same-day ties by.
+    grow with the file's path and then the row's place in the file, which is
+    the order the inventory summary breaks same-day ties by.
     """
-    df = read_typed(spark, path, schemas.LEDGER_REPORT, fmt)
+    df = read_typed(spark, path, schemas.LEDGER_REPORT, fmt, LEDGER_REQUIRED)
     if fmt == CSV:
-        df = df.withColumn("entry_id", F.coalesce(F.col("entry_id"), F.monotonically_increasing_id()))
+        # A CSV file is read by one task, whose row numbers are the low 33 bits of the generated id.
+        row = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+        files = F.array(*(F.lit(name) for name in sorted(df.inputFiles())))
+        place = F.array_position(files, F.input_file_name()) * F.lit(1 << 33) + row
+        df = df.withColumn("entry_id", F.coalesce(F.col("entry_id"), place))
     return df
 
 
