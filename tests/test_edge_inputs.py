@@ -46,7 +46,7 @@ def test_stored_summary_has_undated_rows_last(spark, scratch):
     store = TableStore(spark, scratch)
     ledger = spark.createDataFrame(
         [(1, "A", "W", 5, "2025-07-01"), (2, "B", "W", 9, "2025-07-01"), (3, "B", "W", 4, "2025-07-02")],
-        "entry_id long, item_id string, warehouse_id string, balance long, d string")
+        "seq long, item_id string, warehouse_id string, balance long, d string")
     ledger = ledger.select("*", F.to_date("d").alias("ledger_date")).drop("d")
     inventory.apply_ledger(store, ledger, "2025-07-10")
     assert [r.item_id for r in store.read(inventory.INVENTORY_SUMMARY).coalesce(1).collect()] == ["B", "A"]
