@@ -101,14 +101,15 @@ def nearest_warehouse(destinations: DataFrame, candidates: DataFrame) -> DataFra
 def destination_lookup(coords: DataFrame, warehouses: DataFrame) -> DataFrame:
     """Every postal code with its point and, where complete, its nearest warehouse.
 
-    ``postal_code, dest_lat, dest_lon, nearest_warehouse``: one row per code of
+    ``postal_code, dest_lat, dest_lon, nearest_warehouse, nearest_km``: one row per code of
     the cleaned coordinates, so the shipment table needs one join for both.
     """
     complete = coords.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
     cands = warehouse_points(warehouses, coords).where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
     near = nearest_warehouse(complete.select("postal_code", "lat", "lon"), cands.select("warehouse_id", "priority", "lat", "lon"))
-    return coords.join(near.select("postal_code", F.col("warehouse_id").alias("nearest_warehouse")), "postal_code", "left").select(
-        "postal_code", F.col("lat").alias("dest_lat"), F.col("lon").alias("dest_lon"), "nearest_warehouse"
+    near = near.select("postal_code", F.col("warehouse_id").alias("nearest_warehouse"), F.col("distance_km").alias("nearest_km"))
+    return coords.join(near, "postal_code", "left").select(
+        "postal_code", F.col("lat").alias("dest_lat"), F.col("lon").alias("dest_lon"), "nearest_warehouse", "nearest_km"
     )
 
 
@@ -159,3 +160,15 @@ def reassign_warehouse(sales: DataFrame, coords: DataFrame, warehouses: DataFram
     reassigned = F.when(F.col("distance_km") > F.lit(max_km), F.col("nearest_warehouse")).otherwise(F.col("_wh_key"))
     cols = [reassigned.alias("warehouse_id") if c == "warehouse_id" else F.col(f"`{c}`") for c in sales.columns]
     return out.select(*cols)
+
+
+def far_routes(sales: DataFrame, coords: DataFrame, warehouses: DataFrame, max_km: float = 300.0) -> DataFrame:
+    """Lines shipped over ``max_km`` although another warehouse is nearer, per pair of warehouses."""
+    out = _with_distance(sales, coords, warehouses, with_nearest=True)
+    far = out.where((F.col("distance_km") > max_km) & (F.col("nearest_km") < F.col("distance_km")))
+    return far.groupBy(F.col("_wh_key").alias("from_warehouse"), F.col("nearest_warehouse").alias("to_warehouse")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("units"),
+        F.avg("distance_km").alias("mean_km"),
+        F.avg("nearest_km").alias("mean_nearest_km"),
+    )

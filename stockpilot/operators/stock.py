@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockpilot.config import SERIES_KEYS
+from stockpilot.config import DEFAULT_SETTINGS, SERIES_KEYS, ForecastSettings
 from stockpilot.functions.text import lenient_long, strip_space
 from stockpilot.operators.lookups import assign_cluster
 
@@ -85,6 +87,25 @@ def attach_stock(df: DataFrame, stock: DataFrame) -> DataFrame:
     )
 
 
+def stock_cover(sales: DataFrame, stock: DataFrame, latest: dt.date | None,
+                settings: ForecastSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Weeks that each series' stock lasts at the rate of sale of the four weeks up to ``latest``.
+
+    Series that sold in those weeks and series in ``stock`` are listed;
+    ``weeks_of_cover`` is null for stock that did not sell.
+    """
+    recent = F.col("ship_date") > F.date_sub(F.lit(latest).cast("date"), settings.run_rate_days)
+    sold = sales.where(F.col("item_id").isNotNull()).groupBy(*K).agg(
+        F.coalesce(F.sum(F.when(recent, F.col("quantity"))), F.lit(0)).cast("bigint").alias("units_4_weeks"),
+        F.max("ship_date").alias("last_order_date"),
+    )
+    listed = sold.join(stock.withColumn("_stocked", F.lit(True)), K, "full").where(F.col("_stocked") | (F.col("units_4_weeks") > 0))
+    units = F.coalesce(F.col("units_4_weeks"), F.lit(0)).cast("bigint")
+    available = F.coalesce(F.col("stock_available"), F.lit(0)).cast("bigint")
+    cover = F.when(units > 0, available.cast("double") * settings.run_rate_weeks / units)
+    return listed.select(*K, available.alias("stock_available"), units.alias("units_4_weeks"), cover.alias("weeks_of_cover"), "last_order_date")
+
+
 def scale_horizon(df: DataFrame, periods: int) -> DataFrame:
     """One-period (already rounded) demand times the number of periods."""
     return df.withColumn("predicted_demand", (F.col("predicted_demand") * F.lit(periods)).cast("bigint"))

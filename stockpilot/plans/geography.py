@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockpilot.config import DEFAULT_SETTINGS, ForecastSettings
+from stockpilot.functions.text import strip_space
 from stockpilot.operators import geography
 from stockpilot.plans.inputs import InputTables
 
@@ -33,3 +34,12 @@ def reassign_warehouse(spark: SparkSession, tables_dir: str,
     t = InputTables(spark, tables_dir)
     out = geography.reassign_warehouse(t.history(), t.coordinates(), t.warehouses(), settings.max_ship_km)
     return out.select("row_no", "warehouse_id")
+
+
+def far_shipment_routes(spark: SparkSession, tables_dir: str, settings: ForecastSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Which warehouses ship far in place of a nearer one: lines, units and mean distances. Repeated lines count once."""
+    t = InputTables(spark, tables_dir)
+    columns = ["ship_date", "item_id", "quantity", "product_amount", "warehouse_id", "postal_code", "sales"]
+    lines = t.history().select(columns).unionByName(t.upload().select(columns))
+    lines = lines.withColumn("warehouse_id", strip_space("warehouse_id")).distinct()
+    return geography.far_routes(lines, t.coordinates(), t.warehouses(), settings.max_ship_km)

@@ -13,10 +13,13 @@ from stockpilot.sources.store import TableStore
 
 def run_forecast(spark: SparkSession, tables_dir: str, unit: str, periods: int,
                  store_dir: str | None = None, settings: ForecastSettings = DEFAULT_SETTINGS,
-                 scoring: str = forecast.CALENDAR_SCORING):
-    """Validate the horizon, then build the plan; returns ``(plan, latest_date)``."""
+                 scoring: str = forecast.CALENDAR_SCORING, reports_dir: str | None = None):
+    """Validate the horizon, then build the plan; returns ``(plan, latest_date)``.
+
+    With ``reports_dir`` the shipment and ledger reports are the CSV exports there.
+    """
     validate_horizon(unit, periods, settings)
-    t = InputTables(spark, tables_dir)
+    t = InputTables(spark, tables_dir, reports_dir=reports_dir)
     store = TableStore.for_run(spark, store_dir)
     return forecast.build_plan(
         store, t.history(), t.upload(), t.ledger(), t.cluster_lookup(), t.coordinates(), t.warehouses(),
@@ -25,9 +28,9 @@ def run_forecast(spark: SparkSession, tables_dir: str, unit: str, periods: int,
 
 
 def monthly_plan(spark: SparkSession, tables_dir: str, periods: int = 1, store_dir: str | None = None,
-                 settings: ForecastSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Monthly replenishment plan for ``periods`` months."""
-    return run_forecast(spark, tables_dir, MONTH, periods, store_dir, settings)[0]
+                 settings: ForecastSettings = DEFAULT_SETTINGS, reports_dir: str | None = None) -> DataFrame:
+    """Monthly replenishment plan for ``periods`` months (see ``run_forecast`` for ``reports_dir``)."""
+    return run_forecast(spark, tables_dir, MONTH, periods, store_dir, settings, reports_dir=reports_dir)[0]
 
 
 def weekly_plan(spark: SparkSession, tables_dir: str, periods: int = 1, store_dir: str | None = None,

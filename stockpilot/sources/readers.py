@@ -8,6 +8,8 @@ arrive with blanks, ``N/A`` and mixed date formats.
 from __future__ import annotations
 
 import re
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +33,8 @@ REPORT_ALIASES = {
 
 # Ledger columns without which there would be no stock anywhere.
 LEDGER_REQUIRED = ("ledger_date", "asin", "location", "ending_balance")
+# Sales columns that every forecast needs.
+SHIPMENT_REQUIRED = ("customer_shipment_date", "asin", "quantity", "product_amount", "fc", "shipment_to_postal_code")
 
 
 def _snake(name: str) -> str:
@@ -42,17 +46,25 @@ def read_typed(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
                required: tuple[str, ...] = ()) -> DataFrame:
     """Read a table or report export into exactly the columns of ``schema``.
 
-    Parquet is read with the schema itself. CSV is read as text by header,
+    Parquet columns are cast to the declared types. CSV is read as text by header,
     headers are matched to column names case- and spacing-insensitively, and
     each column is cast with ``try_cast`` so that a bad value becomes null.
-    Columns absent from the file are null, unless they are ``required``.
+    Columns absent from the file are null, unless they are ``required``. Each
+    CSV file of a folder is read by its own header; Spark refuses such files
+    with brackets or braces in their names.
     """
     if fmt == PARQUET:
-        raw = spark.read.parquet(path)
-    elif fmt == CSV:
-        raw = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path)
-    else:
+        return _typed(spark.read.parquet(path), path, schema, fmt, required)
+    if fmt != CSV:
         raise ValueError(f"unsupported report format {fmt!r}")
+    files = [r["path"] for r in spark.read.format("binaryFile").load(path).select("path").collect()]
+    if not files:
+        raise ValueError(f"no report files at {path}")
+    reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+    return reduce(DataFrame.unionByName, (_typed(reader.csv(f), f, schema, fmt, required) for f in sorted(files)))
+
+
+def _typed(raw: DataFrame, path: str, schema: T.StructType, fmt: str, required: tuple[str, ...]) -> DataFrame:
     by_name = {}
     for c in raw.columns:
         name = _snake(c)
@@ -82,7 +94,7 @@ def read_shipment_history(spark: SparkSession, path: str, fmt: str = PARQUET) ->
 
 def read_shipment_report(spark: SparkSession, path: str, fmt: str = PARQUET) -> DataFrame:
     """A raw shipment report, with the export's own column names."""
-    return read_typed(spark, path, schemas.SHIPMENT_REPORT, fmt)
+    return read_typed(spark, path, schemas.SHIPMENT_REPORT, fmt, SHIPMENT_REQUIRED)
 
 
 def read_ledger_report(spark: SparkSession, path: str, fmt: str = PARQUET) -> DataFrame:
@@ -96,7 +108,7 @@ def read_ledger_report(spark: SparkSession, path: str, fmt: str = PARQUET) -> Da
     if fmt == CSV:
         # A CSV file is read by one task, whose row numbers are the low 33 bits of the generated id.
         row = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
-        files = F.array(*(F.lit(name) for name in sorted(df.inputFiles())))
+        files = F.array(*(F.lit(name) for name in sorted(df.inputFiles(), key=unquote)))
         place = F.array_position(files, F.input_file_name()) * F.lit(1 << 33) + row
         df = df.withColumn("entry_id", F.coalesce(F.col("entry_id"), place))
     return df

@@ -106,18 +106,19 @@ class TableStore:
                 return f"{vdir}/{entry}"
         return None
 
+    def _versions(self, name: str) -> list[int]:
+        """All versions begun, committed or not, oldest first."""
+        entries = self.fs.list_dirs(self.table_dir(name))
+        numbers = (e.removeprefix(_VERSION_PREFIX) for e in entries if e.startswith(_VERSION_PREFIX))
+        return sorted(int(n) for n in numbers if n.isdigit())
+
     def committed_versions(self, name: str) -> list[int]:
-        versions = []
-        for entry in self.fs.list_dirs(self.table_dir(name)):
-            if entry.startswith(_VERSION_PREFIX) and entry[len(_VERSION_PREFIX):].isdigit():
-                v = int(entry[len(_VERSION_PREFIX):])
-                if self.committed_attempt(name, v) is not None:
-                    versions.append(v)
-        return sorted(versions)
+        return [v for v in self._versions(name) if self.is_committed(name, v)]
 
     def latest_version(self, name: str, below: int | None = None) -> int | None:
-        versions = [v for v in self.committed_versions(name) if below is None or v < below]
-        return versions[-1] if versions else None
+        """The newest committed version (under ``below``); older ones are not looked into."""
+        newest_first = (v for v in reversed(self._versions(name)) if below is None or v < below)
+        return next((v for v in newest_first if self.is_committed(name, v)), None)
 
     def is_committed(self, name: str, version: int) -> bool:
         return self.committed_attempt(name, version) is not None

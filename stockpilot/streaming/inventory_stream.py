@@ -24,19 +24,28 @@ from stockpilot.sources import readers
 from stockpilot.sources.schemas import LEDGER_REPORT
 from stockpilot.sources.store import TableStore
 
+#: The columns of Spark's listing of whole files.
+FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
+
 
 def _seed(store: TableStore, seed_path: str | None) -> None:
     if store.latest_version(INVENTORY_SUMMARY) is None:
         store.write_version(INVENTORY_SUMMARY, to_stored(stored_summary(store, seed_path)), 0)
 
 
-def summary_batch_writer(store: TableStore, as_of: dt.date | str | None):
-    """The ``foreachBatch`` function: one report in, one summary version out."""
+def summary_batch_writer(store: TableStore, as_of: dt.date | str | None, fmt: str = readers.PARQUET):
+    """The ``foreachBatch`` function: one report in, one summary version out.
+
+    A Parquet report comes as its rows, a CSV report as the path of its file.
+    """
 
     def apply_report(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
         if store.is_committed(INVENTORY_SUMMARY, version):
             return
+        if fmt == readers.CSV:
+            [file] = batch.collect()
+            batch = readers.read_ledger_report(store.spark, file["path"], fmt)
         base = store.latest_version(INVENTORY_SUMMARY, below=version)
         apply_ledger(store, project_ledger(batch), as_of, version=version, base_version=base)
 
@@ -57,12 +66,14 @@ def run_inventory_stream(spark: SparkSession, reports_dir: str, store: TableStor
     """
     _seed(store, seed_path)
     checkpoint_dir = checkpoint_dir or f"{store.root}/_checkpoints/inventory_stream"
-    reader = spark.readStream.schema(LEDGER_REPORT).option("maxFilesPerTrigger", 1)
-    if fmt == "csv":
-        reader = reader.option("header", True)
-    reports = reader.format(fmt).load(reports_dir)
+    reader = spark.readStream.option("maxFilesPerTrigger", 1)
+    if fmt == readers.CSV:
+        # Exports order their columns freely, so the stream carries file paths and each file is read by its own header.
+        reports = reader.format("binaryFile").schema(FILE_LISTING).load(reports_dir).select("path")
+    else:
+        reports = reader.format(fmt).schema(LEDGER_REPORT).load(reports_dir)
     writer = (
-        reports.writeStream.foreachBatch(summary_batch_writer(store, as_of))
+        reports.writeStream.foreachBatch(summary_batch_writer(store, as_of, fmt))
         .option("checkpointLocation", checkpoint_dir)
         .queryName("inventory_summary_stream")
     )

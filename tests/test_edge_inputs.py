@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
+from stockpilot.operators import geography, stock
 from stockpilot.plans import ingest, inventory, planning, series
 from stockpilot.sources import readers
 from stockpilot.sources.store import TableStore
@@ -36,12 +38,49 @@ def test_later_ledger_file_wins(spark, scratch):
     assert [r.ending_balance for r in rows] == [5, 8]
 
 
+def test_report_files_are_read_by_their_own_headers(spark, scratch):
+    _report(f"{scratch}/r", "1.csv", ["Date,ASIN,Location,Ending Warehouse Balance", "2025-07-01,A,W,5"])
+    _report(f"{scratch}/r", "2.csv", ["Location,Ending Warehouse Balance,Extra, ASIN ,Date", "V,8,x,B,2025-07-02"])
+    rows = readers.read_ledger_report(spark, f"{scratch}/r", fmt="csv").orderBy("entry_id").collect()
+    assert [(r.asin, r.location, r.ending_balance) for r in rows] == [("A", "W", 5), ("B", "V", 8)]
+
+
+def test_stock_cover(spark):
+    sales = spark.createDataFrame(
+        [("A", "N", 8, "2025-07-01"), ("A", "N", 9, "2025-06-03"), ("B", "N", 8, "2025-06-04"), ("C", "N", 5, "2025-01-01"), ("D", "N", 5, "2025-01-01")],
+        "item_id string, cluster string, quantity long, d string").select("*", F.to_date("d").alias("ship_date"))
+    on_hand = spark.createDataFrame([("A", "N", 6), ("C", "N", 6), ("E", "N", 1)], "item_id string, cluster string, stock_available long")
+    rows = stock.stock_cover(sales, on_hand, dt.date(2025, 7, 1)).orderBy("item_id").collect()
+    assert [(r.item_id, r.stock_available, r.units_4_weeks, r.weeks_of_cover) for r in rows] == [
+        ("A", 6, 8, 3.0), ("B", 0, 8, 0.0), ("C", 6, 0, None), ("E", 1, 0, None)]
+
+
+def test_far_routes(spark):
+    coords = spark.createDataFrame([(1, 10.0, 77.0), (2, 20.0, 77.0), (3, 20.5, 77.0)], "postal_code long, lat double, lon double")
+    registry = spark.createDataFrame([("S", 1, 1), ("N", 2, 2)], "warehouse_id string, postal_code long, priority int")
+    sales = spark.createDataFrame([("S", 3, 4), (" S", 3, None), ("N", 3, 1), ("N", 1, 2), ("X", 1, 2), ("S", None, 2)],
+                                  "warehouse_id string, postal_code long, quantity long")
+    rows = {(r.from_warehouse, r.to_warehouse): r for r in geography.far_routes(sales, coords, registry).collect()}
+    assert {k: (r.lines, r.units) for k, r in rows.items()} == {("S", "N"): (2, 4), ("N", "S"): (1, 2)}
+    assert rows["S", "N"].mean_km == pytest.approx(1162, abs=3) and rows["S", "N"].mean_nearest_km == pytest.approx(55.4, abs=0.5)
+
+
 def test_ledger_without_location_is_refused(spark, scratch):
     _report(f"{scratch}/r", "1.csv", ["Date,ASIN,Ending Warehouse Balance", "2025-07-01,A,5"])
     with pytest.raises(ValueError, match="location"):
         readers.read_ledger_report(spark, f"{scratch}/r", fmt="csv")
 
 
+def test_csv_reports_give_the_plan_of_parquet_reports(spark, scratch):
+    for name in ("shipment_upload", "ledger_entries"):
+        df = spark.read.parquet(f"{tables()}/{name}.parquet")
+        # Exports have other headers, and columns in another order.
+        headers = [c.replace("_", " ").title() for c in reversed(df.columns)]
+        df.select(*reversed(df.columns)).toDF(*headers).write.option("header", True).option("escape", '"').csv(f"{scratch}/{name}.csv")
+    plans = [sorted(map(str, planning.monthly_plan(spark, tables(), reports_dir=folder).collect())) for folder in (None, scratch)]
+    assert plans[0] and plans[0] == plans[1]
+
+
 def test_stored_summary_has_undated_rows_last(spark, scratch):
     store = TableStore(spark, scratch)
     ledger = spark.createDataFrame(

@@ -43,6 +43,24 @@ def _batch_result(spark, t, ids, root):
     return inventory_stream.current_summary(store)
 
 
+def test_csv_stream_reads_reports_by_header(spark, scratch):
+    files = f"{scratch}/files"
+    os.makedirs(files)
+    reports = {
+        "report (1).csv": "Ending Warehouse Balance,Location,ASIN,Date\n9,W,A,2025-07-01\n4,W,A,2025-07-02\n8,W,C,2025-07-01\n6,W,C,2025-07-02\n",
+        "report (2).csv": "Date,ASIN,Disposition,Location,Ending Warehouse Balance\n2025-07-03,A,SELLABLE,W,7\n2025-07-04,A,SELLABLE,W,3\n2025-07-03,B,SELLABLE,W,2\n",
+    }
+    for age, (name, text) in enumerate(reports.items()):
+        with open(f"{files}/{name}", "w") as out:
+            out.write(text)
+        os.utime(f"{files}/{name}", (1_700_000_000 + age, 1_700_000_000 + age))
+    store = TableStore(spark, f"{scratch}/store")
+    inventory_stream.run_inventory_stream(spark, files, store, AS_OF, fmt="csv")
+    assert store.committed_versions(INVENTORY_SUMMARY) == [0, 1, 2]
+    assert _rows(inventory_stream.current_summary(store).fillna({"days_since_last_order": -1})) == [
+        ("A", "W", 3, dt.date(2025, 7, 4), 6), ("B", "W", 2, None, -1), ("C", "W", 6, dt.date(2025, 7, 2), 8)]
+
+
 def test_stream_equals_batch_per_report_with_restarts(spark, scratch):
     t = InputTables(spark, tables())
     ledger = t.ledger()
