@@ -9,6 +9,7 @@ nearest decided blocks around them.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 from typing import NamedTuple
 
@@ -69,6 +70,7 @@ def blocks(html: str) -> list[Block]:
     """Blocks of text with the characters that are links, and their place: outside the text, and in which main element."""
     found, texts, linked = [], [], 0
     stack: list[tuple[str, bool, int]] = []
+    unclosed: Counter[str] = Counter()  # tags in the stack by name
     outside, main, mains, links = False, 0, 0, 0
 
     def end():
@@ -94,15 +96,17 @@ def blocks(html: str) -> list[Block]:
                 continue
             if not token["close"]:
                 stack.append((tag, outside, main))
+                unclosed[tag] += 1
                 if tag in MAIN_TAGS:
                     mains += 1
                     main = mains
                 outside = outside or _outside(tag, token["attrs"], main)
-            elif any(tag == opened for opened, _, _ in reversed(stack[-50:])):
+            elif unclosed[tag]:
                 if tag not in BLOCK_TAGS and outside:
                     end()
                 while True:
                     opened, outside, main = stack.pop()
+                    unclosed[opened] -= 1
                     if opened == tag:
                         break
     end()

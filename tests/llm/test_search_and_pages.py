@@ -48,6 +48,13 @@ def test_page_without_article():
     assert html_text.main_text(page).endswith("it is long.\nThe end") and "Home" not in html_text.main_text(page)
 
 
+@pytest.mark.parametrize("menu", [
+    "<form><select>" + "<option value=x>Land" * 60 + "</select></form>", "<nav><ul>" + "<li class=x>Page" * 60 + "</ul></nav>", "<form>" + "<span>Field" * 60 + "</form>"])
+def test_text_after_a_menu_of_unclosed_tags(menu):
+    story = "This is the story of a man who went to the sea and to the hills, and it is long."
+    assert html_text.main_text(f"<body>{menu}<article><p>{story}</p></article></body>") == story
+
+
 def test_odd_pages(spark):
     odd = [None, "", "<", "a < b", "<p", "<p>cut &am", "<!-- open", "<script>x", "<div>" * 3000 + "deep", "</p></div>text", "<a href='" + "x" * 100_000]
     pages = spark.createDataFrame([(i, None, h, "x") for i, h in enumerate(odd)], "page_id long, url string, html string, text string")
