@@ -82,9 +82,11 @@ def nearest(vectors: DataFrame, queries: DataFrame, top: int = TOP) -> DataFrame
 
     Both inputs have ``vec_id`` and ``values`` (array of long, of one length). A vector is no
     candidate of the query with its id; ties go to the smaller id. Repeated
-    rows of one id are one vector. Sums must stay below 2^53.
+    rows of one id are one vector, the smallest if they differ. Sums must stay below 2^53.
     """
     spark = vectors.sparkSession
+    # Before the search, since copies of one vector would take the places of its neighbours.
+    vectors, queries = (df.groupBy("vec_id").agg(F.min("values").alias("values")) for df in (vectors, queries))
     n = queries.count()
     sets = max(1, -(-n // QUERIES_AT_ONCE))
     found = None
@@ -94,7 +96,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, top: int = TOP) -> DataFrame
         part = _search(vectors, spark.sparkContext.broadcast((query_ids, query_values)), top)
         found = part if found is None else found.unionByName(part)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (found.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
             .select("query_id", "rank", "vec_id", "score"))
 
 

@@ -24,6 +24,13 @@ def test_nearest_equals_all_scores(spark, monkeypatch, at_once):
     assert got == expected
 
 
+def test_copies_of_a_vector_take_one_place(spark):
+    rows = [(0, [1.0])] * 2 + [(1, [9.0])] * 7 + [(2, [8.0])] * 6 + [(i, [10.0 - i]) for i in range(3, 9)]
+    vectors = topk_search.whole_numbers(spark.createDataFrame(rows, "vec_id long, embedding array<double>").coalesce(1))
+    got = sorted((r.rank, r.vec_id) for r in topk_search.nearest(vectors, vectors.where("vec_id = 0")).collect())
+    assert got == [(i, i) for i in range(1, 6)]
+
+
 def test_few_or_no_vectors(spark):
     one = topk_search.whole_numbers(spark.createDataFrame([(0, [1.0]), (3, [0.5])], "vec_id long, embedding array<float>"))
     assert [tuple(r) for r in topk_search.nearest(one, one.where("vec_id = 0")).collect()] == [(0, 1, 3, 256 * 128)]
