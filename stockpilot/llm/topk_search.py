@@ -29,7 +29,7 @@ QUERIES_AT_ONCE = 20_000
 BLOCK_ROWS = 4_096
 QUERY_ROWS = 256
 #: Shares of the lists read before bounds are compared.
-DEPTHS = (0.25, 0.5)
+DEPTHS = (0.5, 0.75, 0.9)
 
 
 class SortedLists:
@@ -53,6 +53,9 @@ class SortedLists:
         least = np.where(seen_high, upper, bottom) @ up + np.where(seen_low, upper, top) @ down
         return least, most
 
+    def scores(self, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
+        return self.vectors[rows] @ query
+
 
 def search_block(ids: np.ndarray, lists: SortedLists, query_ids: np.ndarray, queries: np.ndarray, floor: np.ndarray,
                  top: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -70,11 +73,12 @@ def search_block(ids: np.ndarray, lists: SortedLists, query_ids: np.ndarray, que
         open_ &= most >= floor
         if open_.sum() <= top * len(query_ids):
             break
-    exact = lists.vectors @ queries.T
     for q in range(len(query_ids)):
-        rows = np.flatnonzero(open_[:, q] & (exact[:, q] >= floor[q]))
-        best = rows[np.lexsort((ids[rows], -exact[rows, q]))[:top]]
-        yield q, ids[best], exact[best, q]
+        rows = np.flatnonzero(open_[:, q])
+        exact = lists.scores(rows, queries[q])
+        best = np.lexsort((ids[rows], -exact))[:top]
+        best = best[exact[best] >= floor[q]]
+        yield q, ids[rows[best]], exact[best]
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, top: int = TOP) -> DataFrame:

@@ -31,6 +31,17 @@ def test_copies_of_a_vector_take_one_place(spark):
     assert got == [(i, i) for i in range(1, 6)]
 
 
+def test_only_vectors_left_open_are_scored(monkeypatch):
+    scored, scores = [], topk_search.SortedLists.scores
+    monkeypatch.setattr(topk_search.SortedLists, "scores", lambda self, rows, query: scored.append(len(rows)) or scores(self, rows, query))
+    values = np.floor(np.random.default_rng(5).normal(size=(2000, 16)) * 256)
+    ids, few = np.arange(2000), np.arange(20)
+    found = list(topk_search.search_block(ids, topk_search.SortedLists(values), few, values[few], np.full(20, -np.inf), 5))
+    assert sum(scored) < 0.05 * 20 * 2000
+    for q, near, _ in found:
+        assert near.tolist() == [i for i in np.lexsort((ids, -(values @ values[q]))) if i != q][:5]
+
+
 def test_few_or_no_vectors(spark):
     one = topk_search.whole_numbers(spark.createDataFrame([(0, [1.0]), (3, [0.5])], "vec_id long, embedding array<float>"))
     assert [tuple(r) for r in topk_search.nearest(one, one.where("vec_id = 0")).collect()] == [(0, 1, 3, 256 * 128)]
