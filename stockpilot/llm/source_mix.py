@@ -68,7 +68,8 @@ def plan_sources(sized: DataFrame, block_words: int) -> list[Source]:
     plan, before = [], 0
     for i, (row, target) in enumerate(zip(rows, targets([r["size"] for r in rows]), strict=True)):
         blocks = math.ceil(row["size"] / block_words)
-        slots = min(round(target / block_words), MAX_REPEATS * blocks)
+        # By the source's mean block: its last one is short, which counts in a small source. None is left out.
+        slots = max(1, round(target * blocks / row["size"])) if target else 0
         plan.append(Source(i, row["source"], row["size"], before, target, blocks, slots))
         before += row["size"]
     return plan
