@@ -7,7 +7,9 @@ equal anchors wherever they stand. Neighbouring windows with one anchor form a
 *stretch*.
 
 1. Anchors found in one document only are put aside with the windows they stand for.
-2. Stretches of the others are dealt to shards by anchor, equal ones as one.
+2. Stretches of the others are dealt to shards by anchor, equal ones as one. An
+   anchor with more stretches than a shard holds, as a frequent phrase has, is
+   *crowded*: its windows are dealt one by one, each by its own words.
 3. Each shard builds an FM-index of its stretches and streams their windows
    against it: backward search gives every place a window occurs in, and so the
    smallest id of a document that has it.
@@ -64,10 +66,15 @@ def stretches(codes: np.ndarray, window: int = WINDOW_WORDS) -> tuple[np.ndarray
     return (anchors[first] >> np.uint64(16)).view(np.int64), first, np.diff(np.append(first, len(anchors)))
 
 
-def _keys(codes: np.ndarray, first: np.ndarray, windows: np.ndarray, window: int) -> list[int]:
+def _keys(codes: np.ndarray, first: np.ndarray, windows: np.ndarray, window: int, seed: int = 0) -> list[int]:
     """A 64-bit key of the words of each stretch."""
     raw = codes.tobytes()
-    return [xxhash.xxh3_64_intdigest(raw[8 * a:8 * (a + n + window - 1)]) - (1 << 63) for a, n in zip(first.tolist(), windows.tolist(), strict=True)]
+    return [xxhash.xxh3_64_intdigest(raw[8 * a:8 * (a + n + window - 1)], seed) - (1 << 63) for a, n in zip(first.tolist(), windows.tolist(), strict=True)]
+
+
+def _single_keys(codes: np.ndarray, first: np.ndarray, window: int) -> list[int]:
+    """Keys of windows that are dealt one by one; no stretch has such a key."""
+    return _keys(codes, first, np.ones_like(first), window, seed=1)
 
 
 def _anchors(window: int):
@@ -77,7 +84,7 @@ def _anchors(window: int):
         ids, anchors = [], []
         for doc_id, text in zip(doc_ids, texts, strict=True):
             if len(codes := code(text.encode())) >= window:
-                found = np.unique(stretches(codes, window)[0])
+                found = stretches(codes, window)[0]
                 anchors.append(found)
                 ids.append(np.full(len(found), doc_id))
         return (np.concatenate(ids), np.concatenate(anchors)) if ids else ([], [])
@@ -87,19 +94,28 @@ def _anchors(window: int):
 def _shared_stretches(window: int):
     code, unpack = WordCodes(), zstandard.ZstdDecompressor().decompress
 
-    def work(doc_ids, texts, shared):
+    def work(doc_ids, texts, shared, crowded):
         rows = []
-        for doc_id, text, own in zip(doc_ids, texts, shared, strict=True):
+        for doc_id, text, own, split in zip(doc_ids, texts, shared, crowded, strict=True):
             if not own:
                 continue
             codes = code(unpack(text))
             anchors, first, windows = stretches(codes, window)
             some = np.isin(anchors, np.array(own, np.int64))
             anchors, first, windows = anchors[some], first[some], windows[some]
-            keys = _keys(codes, first, windows, window)
+            groups = anchors.tolist()
+            if split:
+                some = np.isin(anchors, np.array(split, np.int64))
+                single = np.concatenate([np.arange(f, f + n) for f, n in zip(first[some], windows[some], strict=True)])
+                single_keys = _single_keys(codes, single, window)
+                first, windows, groups = first[~some], windows[~some], anchors[~some].tolist() + single_keys
+                keys = _keys(codes, first, windows, window) + single_keys
+                first, windows = np.append(first, single), np.append(windows, np.ones_like(single))
+            else:
+                keys = _keys(codes, first, windows, window)
             low = codes.view(np.uint8).reshape(-1, 8)[:, :CODE_BYTES]
-            own = {k: (doc_id, a, k, np.ascontiguousarray(low[f:f + n + window - 1]).tobytes())
-                   for k, a, f, n in zip(keys, anchors.tolist(), first.tolist(), windows.tolist(), strict=True)}
+            own = {k: (doc_id, g, k, np.ascontiguousarray(low[f:f + n + window - 1]).tobytes())
+                   for k, g, f, n in zip(keys, groups, first.tolist(), windows.tolist(), strict=True)}
             rows += own.values()
         return list(zip(*rows, strict=True)) or [[]] * 4
     return work
@@ -143,7 +159,13 @@ def _removal(window: int):
                 _, first, windows = stretches(codes, window)
                 marks = {f["key"]: f["marks"] for f in found}
                 change = np.zeros(len(own) + 1, np.int64)
-                for key, at, n in zip(_keys(codes, first, windows, window), first.tolist(), windows.tolist(), strict=True):
+                keys = _keys(codes, first, windows, window)
+                if single := marks.keys() - set(keys):
+                    for at, key in enumerate(_single_keys(codes, np.arange(len(codes) - window + 1), window)):
+                        if key in single:
+                            change[at] += 1
+                            change[at + window] -= 1
+                for key, at, n in zip(keys, first.tolist(), windows.tolist(), strict=True):
                     if mark := marks.get(key):
                         for i in range(n):
                             if mark >> i & 1:
@@ -160,6 +182,25 @@ def _packed():
     return lambda doc_ids, texts: (doc_ids, [pack(text.encode()) for text in texts])
 
 
+def dealt_stretches(docs: DataFrame, window: int = WINDOW_WORDS) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The compressed texts, the shared stretches of each document, and the distinct ones with their ``shard``."""
+    anchors = map_slices(docs.where("doc_id is not null"), lambda: _anchors(window), "doc_id long, anchor long")
+    common = (anchors.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), F.count("*").alias("n"))
+              .where("a < b").select("anchor", (F.col("n") > SHARD_STRETCHES).alias("crowded")))
+    shared = checkpointed(anchors.join(common, "anchor").groupBy("doc_id").agg(
+        F.collect_set("anchor").alias("shared"), F.collect_set(F.when(F.col("crowded"), F.col("anchor"))).alias("crowded"),
+        F.sum(F.when(F.col("crowded"), window - ANCHOR_WORDS + 1).otherwise(1)).alias("n")))
+
+    # Both joins with the texts are left joins on the same side, so that they share one shuffle of the compressed texts.
+    packed = map_slices(docs, _packed, "doc_id long, text binary")
+    found = map_slices(packed.join(shared.drop("n"), "doc_id", "left"), lambda: _shared_stretches(window),
+                       "doc_id long, dealt_by long, key long, codes binary")
+    shards = 1 + (shared.agg(F.sum("n")).first()[0] or 0) // SHARD_STRETCHES
+    distinct = found.groupBy("dealt_by", "key").agg(
+        F.first("codes").alias("codes"), F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+    return packed, found, distinct.withColumn("shard", F.pmod(F.xxhash64("dealt_by"), F.lit(shards)))
+
+
 def without_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """(doc_id, n_words, n_removed, text) per row of ``docs``; ``text`` has the kept words, joined by spaces.
 
@@ -167,21 +208,8 @@ def without_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     from others; repeated rows of one id are treated alike.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    known = docs.where("doc_id is not null")
-
-    anchors = map_slices(known, lambda: _anchors(window), "doc_id long, anchor long")
-    common = anchors.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("anchor")
-    shared = checkpointed(anchors.join(common, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("shared")))
-
-    # Both joins with the texts are left joins on the same side, so that they share one shuffle of the compressed texts.
-    packed = map_slices(docs, _packed, "doc_id long, text binary")
-    found = map_slices(packed.join(shared, "doc_id", "left"), lambda: _shared_stretches(window), "doc_id long, anchor long, key long, codes binary")
-    stretches_found = shared.agg(F.sum(F.size("shared"))).first()[0] or 0
-    shards = 1 + stretches_found // SHARD_STRETCHES
-    distinct = found.groupBy("anchor", "key").agg(
-        F.first("codes").alias("codes"), F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-    holders = (distinct.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard"))
-               .applyInArrow(lambda rows: first_holders(rows, window), "key long, holders array<long>"))
+    packed, found, dealt = dealt_stretches(docs, window)
+    holders = dealt.groupBy("shard").applyInArrow(lambda rows: first_holders(rows, window), "key long, holders array<long>")
 
     mark = F.aggregate(F.transform("holders", lambda h, i: F.when(h < F.col("doc_id"), F.call_function("shiftleft", F.lit(1), i)).otherwise(0)),
                        F.lit(0), lambda a, b: a.bitwiseOR(b))
