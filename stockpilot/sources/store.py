@@ -76,6 +76,11 @@ class HadoopFiles:
         fs, jpath = self._fs(path)
         fs.mkdirs(jpath)
 
+    def remove(self, path: str) -> None:
+        """Remove a folder; callers pass only folders that they made themselves."""
+        fs, jpath = self._fs(path)
+        fs.delete(jpath, True)
+
 
 class TableStore:
     """Versioned Parquet tables under one root folder."""
