@@ -5,8 +5,8 @@ it and each step between neighbouring lines; Viterbi decoding gives the best
 labels. A document stays if enough of its words are in content lines and it
 passes plain rules on length and repetition.
 
-The field is trained on lines of labelled documents: texts of good and of poor
-ones are strung together, so that the true labels change within a sequence.
+The field is trained on all lines of labelled documents: stretches of good and
+of poor ones are strung together, so that the true labels change within a sequence.
 """
 
 from __future__ import annotations
@@ -26,8 +26,8 @@ MAX_REPEATED = 50
 MIN_CONTENT_SHARE = 0.5
 
 SAMPLE_ROWS = 4_000
-#: Lines of each labelled document that training uses, and documents strung together.
-SAMPLE_LINES = 20
+#: Lines of the stretches that training texts are cut into, and stretches strung together.
+STRETCH_LINES = 20
 CHAINED = 4
 ROUNDS = 300
 RATE = 0.3
@@ -115,15 +115,16 @@ def fit(sample: DataFrame) -> Field:
     """The field for a bounded ``sample`` (doc_id, text, label) of good (1) and poor (0) documents."""
     def make():
         def work(ids, texts, labels):
-            rows = [read_lines(text)[0][:SAMPLE_LINES] for text in texts]
+            rows = [read_lines(text)[0] for text in texts]
             return ids, labels, [[value for row in found for value in row] for found in rows]
         return work
 
     width = len(measures(["a"], "a", False))
     found = map_slices(sample, make, "doc_id long, label int, flat array<double>").where("size(flat) > 0").toPandas()
     found = found.sort_values("doc_id", ignore_index=True)
-    # Good and poor texts in equal numbers, in a fixed mixed order.
-    by_label = [found.flat[found.label == label].tolist() for label in (0, 1)]
+    # Good and poor stretches in equal numbers, in a fixed mixed order.
+    size = STRETCH_LINES * width
+    by_label = [[flat[at:at + size] for flat in found.flat[found.label == label] for at in range(0, len(flat), size)] for label in (0, 1)]
     if not all(by_label):
         return Field(np.array([2.0] + [-4.0] * (width - 2) + [1.0]), np.eye(2))
     rng = np.random.default_rng(0)

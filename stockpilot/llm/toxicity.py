@@ -30,13 +30,15 @@ TARGETS = "you your he she they him her them du ihr sie er tu vous il elle ils t
 NEGATIONS = "not never no isn't aren't wasn't nicht kein keine nie pas jamais nunca".split()
 SPEECH = "said says wrote writes called calls quoted claimed sagte schrieb nannte dit écrit dijo escribió llamó".split()
 
-#: Labelled documents to learn from, and stems taken from them, at most.
+#: Labelled documents to learn from, at most.
 SAMPLE_ROWS = 12_000
-MAX_STEMS = 5_000
 FOLD = (5, 0)
 THRESHOLD = 0.5
-#: How fast the score rises with the total weight: one plain insult gives 0.55.
+#: How fast the score rises with the weight: one plain insult gives 0.55.
 STEEPNESS = 0.8
+#: Least weight of clauses that add up, and the words that weights are added up over; longer texts count by their average.
+MIN_CLAUSE = 0.5
+SPAN_WORDS = 200
 _STEM_CHARS = range(3, 13)
 
 _WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
@@ -118,13 +120,17 @@ class Scorer:
         return total
 
     def __call__(self, text: str) -> float:
-        text, at, total = text.lower(), 0, 0.0
+        """From 0 to 1, by the weight of the different clauses per ``SPAN_WORDS`` words, so that length alone makes no text toxic."""
+        text, at, matched = text.lower(), 0, set()
         while hit := self.hit.search(text, at):
             start = max(text.rfind(mark, at, hit.start()) for mark in ".!?;:\n") + 1
             end = _CLAUSE_END.search(text, hit.end())
             at, start = (end.start() if end else len(text)), max(start, at)
-            total += self.clause_weight(text[start:at])
-        return 1 - math.exp(-STEEPNESS * total)
+            matched.add(text[start:at].strip())
+        weights = sorted(map(self.clause_weight, matched), reverse=True)
+        # Weak clauses, such as quoted or denied insults, do not add up.
+        total = sum(weight for weight in weights if weight >= MIN_CLAUSE) or max(weights, default=0.0)
+        return 1 - math.exp(-STEEPNESS * total / max(1.0, len(text.split()) / SPAN_WORDS)) if total else 0.0
 
 
 def _stem_counts():
@@ -139,7 +145,7 @@ def _stem_counts():
     return work
 
 
-def learn_stems(sample: DataFrame, max_stems: int = MAX_STEMS) -> dict[str, float]:
+def learn_stems(sample: DataFrame) -> dict[str, float]:
     """Word beginnings found almost only in toxic documents of ``sample`` (doc_id, text, label), with weights up to 1.
 
     The weight follows how unlikely such a count would be by chance. Of nested
@@ -150,7 +156,7 @@ def learn_stems(sample: DataFrame, max_stems: int = MAX_STEMS) -> dict[str, floa
         return {}
     counted = map_slices(sample, _stem_counts, "stem string, toxic long, clean long")
     pure = (counted.groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-            .where("toxic >= 3 and toxic >= 9 * clean").orderBy(F.desc("toxic"), "stem").limit(max_stems))
+            .where("toxic >= 3 and toxic >= 9 * clean"))
     found = {r["stem"]: (r["toxic"], r["clean"]) for r in pure.collect()}
     log_rate = math.log10(totals[1] / (totals[0] + totals[1]))
     chosen = {}
