@@ -25,6 +25,8 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 PART_CHARS = 50_000
 
 _SAFE_CUT = re.compile(r"\S(?=[ \n])")
+#: White space that is too long for the split pattern's search; these are the characters of its \s.
+_LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,}")
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -51,7 +53,14 @@ def parts(text: str, size: int = PART_CHARS) -> Iterator[str]:
 def encode_text(encoding: tiktoken.Encoding, text: str) -> list[int]:
     if len(text) <= PART_CHARS:
         return encoding.encode_ordinary(text)
-    return [i for part in parts(text) for i in encoding.encode_ordinary(part)]
+    ids, start = [], 0
+    for space in _LONG_SPACE.finditer(text):
+        # The pattern takes a run of white space whole, but leaves its last character to a word that follows.
+        end = space.end() - (space.end() < len(text))
+        ids += [i for part in parts(text[start:space.start()]) for i in encoding.encode_ordinary(part)]
+        ids += encoding._encode_single_piece(text[space.start():end])
+        start = end
+    return ids + [i for part in parts(text[start:]) for i in encoding.encode_ordinary(part)]
 
 
 def encode(docs: DataFrame, rank_file: str) -> DataFrame:

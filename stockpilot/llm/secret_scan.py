@@ -117,6 +117,12 @@ def redact(scanned: DataFrame, mask: str = "[secret]") -> DataFrame:
     return scanned.withColumn("text", F.when(F.size("spans") > 0, cut).otherwise(F.col("text"))).drop("spans")
 
 
+def redacted(docs: DataFrame) -> DataFrame:
+    """``docs``, all columns as they are, with the secrets in ``text`` masked."""
+    aside = docs.withColumnRenamed("spans", "_own_spans")
+    return redact(scan(aside)).withColumnRenamed("_own_spans", "spans").select(docs.columns)
+
+
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets of every document: counts per base kind, a checksum of the base spans, and all spans."""
     found = scan(read(spark, tables_dir, "documents").select("doc_id", "text")).select("doc_id", "spans")
