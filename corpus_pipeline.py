@@ -29,7 +29,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Every document stays, with its secrets masked."""
-    return _measured(secret_scan.redact(secret_scan.scan(docs)), docs)
+    return _measured(secret_scan.redacted(docs), docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
