@@ -4,6 +4,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+# How the weekly model sees items and clusters.
+ONE_HOT = "one_hot"
+LEVELS = "levels"
+
 
 @dataclass(frozen=True)
 class ForecastSettings:
@@ -58,6 +62,10 @@ class ForecastSettings:
     gbt_seed: int = 42
     weekly_uplift: float = 1.6
     rolling_weeks: int = 4
+    # ONE_HOT, or LEVELS for a row width that does not grow with the items;
+    # levels of few rows are drawn towards the overall one by `level_prior` rows.
+    series_encoding: str = ONE_HOT
+    level_prior: float = 5.0
 
     # Top warehouses listed per series.
     top_warehouses: int = 3

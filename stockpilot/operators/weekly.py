@@ -3,6 +3,11 @@
 Majority series are forecast by one gradient-boosted tree model trained on
 every Majority series' weekly history; Minority series use a four-week run
 rate. Weeks start on Monday, and weeks without sales have no row.
+
+The model can see items and clusters in two ways (``ForecastSettings.series_encoding``):
+as one-hot indicators, whose number grows with the items, or as levels, the mean
+log quantity that the item and the cluster sold in earlier weeks. Levels keep a
+row seven values wide, however many items there are.
 """
 
 from __future__ import annotations
@@ -12,13 +17,15 @@ import datetime as dt
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockpilot.config import DEFAULT_SETTINGS, SERIES_KEYS, ForecastSettings
+from stockpilot.config import DEFAULT_SETTINGS, LEVELS, SERIES_KEYS, ForecastSettings
 from stockpilot.functions.dates import week_start
+from stockpilot.operators.lookups import bounded_broadcast
 from stockpilot.operators.recency import with_age
 from stockpilot.operators.segments import series_rows
+from stockpilot.sources.store import checkpointed
 
 K = list(SERIES_KEYS)
 FEATURES = ["week_of_year", "month", "lag_1_week", "rolling_mean_4_weeks", "sales_trend_last_4_weeks"]
@@ -160,6 +167,57 @@ class FeatureEncoder:
         return assembler.transform(out.withColumn("lag_1_week", F.col("lag_1_week").cast("double")))
 
 
+class LevelEncoder:
+    """Item and cluster as the mean of ``log1p(quantity)`` over their weeks before the row's own.
+
+    A row never sees its own week or a later one, so the levels of training
+    rows tell the model no more than those of the rows it will score. Means of
+    few rows are drawn towards the mean over everything: ``settings.level_prior``
+    rows of it are added. An item or cluster not seen before takes that mean.
+    """
+
+    def __init__(self, histories: dict[str, DataFrame], prior: float):
+        self.histories = histories
+        self.prior = prior
+
+    @classmethod
+    def fit(cls, features: DataFrame, settings: ForecastSettings = DEFAULT_SETTINGS) -> "LevelEncoder":
+        """Totals per week of each item, each cluster and everything: one row each, a few values per week."""
+        log_quantity = F.log1p(F.col("quantity").cast("double"))
+        weeks = features.groupBy(*K, "week_start").agg(F.sum(log_quantity).alias("total"), F.count(F.lit(1)).alias("n"))
+        histories = {}
+        for name, key in (("item_id", F.col("item_id")), ("cluster", F.col("cluster")), ("all", F.lit(0))):
+            by_week = weeks.groupBy(key.alias("_key"), "week_start").agg(F.sum("total").alias("total"), F.sum("n").alias("n"))
+            histories[name] = checkpointed(by_week.groupBy("_key").agg(F.collect_list(F.struct("week_start", "total", "n")).alias("_weeks")))
+        return cls(histories, settings.level_prior)
+
+    def _totals(self, weeks: str) -> tuple[Column, Column]:
+        """Sum and number of rows before the row's week."""
+        before = F.filter(weeks, lambda w: w["week_start"] < F.col("week_start"))
+        total, n = (F.aggregate(before.getField(part), F.lit(0.0), lambda a, x: a + x) for part in ("total", "n"))
+        return total, n
+
+    def transform(self, features: DataFrame) -> DataFrame:
+        out = features.withColumn("all", F.lit(0))
+        for name, history in self.histories.items():
+            out = out.join(bounded_broadcast(history.select(F.col("_key").alias(name), F.col("_weeks").alias(f"_{name}_weeks"))), name, "left")
+        total, n = self._totals("_all_weeks")
+        out = out.withColumn("_mean", F.coalesce(total / F.nullif(n, F.lit(0.0)), F.lit(0.0)))
+        for name in K:
+            total, n = (F.coalesce(part, F.lit(0.0)) for part in self._totals(f"_{name}_weeks"))
+            out = out.withColumn(f"{name}_level", (total + self.prior * F.col("_mean")) / (n + self.prior))
+        out = out.withColumn("lag_1_week", F.col("lag_1_week").cast("double"))
+        assembler = VectorAssembler(inputCols=FEATURES + [f"{k}_level" for k in K], outputCol="features")
+        return assembler.transform(out).drop("all", "_mean", *(f"_{name}_weeks" for name in self.histories))
+
+
+def fit_encoder(features: DataFrame, settings: ForecastSettings = DEFAULT_SETTINGS) -> FeatureEncoder | LevelEncoder:
+    """The encoder that the settings name, fitted on the training rows."""
+    if settings.series_encoding == LEVELS:
+        return LevelEncoder.fit(features, settings)
+    return FeatureEncoder.fit(features)
+
+
 def train_weekly_model(encoded: DataFrame, settings: ForecastSettings = DEFAULT_SETTINGS):
     """Fit the boosted-tree regressor on ``label = log1p(quantity)``."""
     gbt = GBTRegressor(
@@ -172,9 +230,10 @@ def train_weekly_model(encoded: DataFrame, settings: ForecastSettings = DEFAULT_
 
 
 def weekly_majority_demand(scored: DataFrame, settings: ForecastSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """``max(0, round_half_even(expm1(uplift * prediction)))`` per scored series."""
+    """``max(0, round_half_even(expm1(uplift * prediction)))`` per scored series, with the prediction as ``score``."""
     demand = F.bround(F.expm1(F.lit(settings.weekly_uplift) * F.col("prediction")), 0)
-    return scored.select(*K, F.greatest(F.lit(0), demand.cast("bigint")).cast("bigint").alias("predicted_demand"))
+    return scored.select(
+        *K, F.greatest(F.lit(0), demand.cast("bigint")).cast("bigint").alias("predicted_demand"), F.col("prediction").alias("score"))
 
 
 def features_as_array(encoded: DataFrame) -> DataFrame:

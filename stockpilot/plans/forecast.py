@@ -48,7 +48,6 @@ PLAN_COLUMNS = [
 ]
 FORECAST_COLUMNS = ["item_id", "cluster", "predicted_demand", "last_order_date", "days_since_last_order", "is_old_order"]
 
-
 def write_combined_sales(store: TableStore, combined: DataFrame) -> DataFrame:
     """Store the combined sales ordered by ship date (undated last) and read them back.
 
@@ -72,7 +71,7 @@ class SeriesModelResult:
     """The weekly model and what it was trained and scored on."""
 
     model: object
-    encoder: weekly.FeatureEncoder
+    encoder: weekly.FeatureEncoder | weekly.LevelEncoder | None
     training: DataFrame
 
 
@@ -92,11 +91,11 @@ def monthly_forecasts(profile: DataFrame, settings: ForecastSettings = DEFAULT_S
 
 
 def weekly_minority_forecasts(profile: DataFrame, settings: ForecastSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Four-week run rate of active Minority series with positive demand."""
+    """Four-week run rate of active Minority series with positive demand; no model, so no ``score``."""
     demand = F.ceil(F.col("recent_quantity") / F.lit(float(settings.run_rate_weeks))).cast("bigint")
     out = profile.where(F.col("category") == MINORITY).withColumn("predicted_demand", demand)
     out = active(out, WEEK, settings).where(F.col("predicted_demand") > 0)
-    return out.select(*FORECAST_COLUMNS, "category")
+    return out.select(*FORECAST_COLUMNS, "category", F.lit(None).cast("double").alias("score"))
 
 
 def weekly_training_table(sales: DataFrame, profile: DataFrame,
@@ -135,7 +134,7 @@ def fit_weekly_model(training: DataFrame, settings: ForecastSettings = DEFAULT_S
     parallelism = training.sparkSession.sparkContext.defaultParallelism
     n_parts = max(parallelism, math.ceil(n_rows / ROWS_PER_TRAINING_PARTITION))
     training = checkpointed(training.repartition(n_parts))
-    encoder = weekly.FeatureEncoder.fit(training)
+    encoder = weekly.fit_encoder(training, settings)
     encoded = encoder.transform(training)
     model = weekly.train_weekly_model(encoded, settings)
     return SeriesModelResult(model=model, encoder=encoder, training=encoded)
@@ -148,7 +147,7 @@ LAST_WEEK_SCORING = "last_week"
 def weekly_majority_forecasts(profile: DataFrame, fitted: SeriesModelResult, anchor: dt.date | None,
                               settings: ForecastSettings = DEFAULT_SETTINGS,
                               last_week: DataFrame | None = None) -> DataFrame:
-    """Model demand of active Majority series (no demand condition).
+    """Model demand of active Majority series (no demand condition), with the model's raw ``score``.
 
     ``last_week`` (each Majority series' quantity in the latest observed
     week) switches scoring rows from zero lag and mean to that quantity.
@@ -156,24 +155,28 @@ def weekly_majority_forecasts(profile: DataFrame, fitted: SeriesModelResult, anc
     majority = profile.where(F.col("category") == MAJORITY)
     if fitted.model is None:
         none = majority.where(F.lit(False)).withColumn("predicted_demand", F.lit(0).cast("bigint"))
-        return active(none, WEEK, settings).select(*FORECAST_COLUMNS, "category")
+        return active(none, WEEK, settings).select(*FORECAST_COLUMNS, "category", F.lit(None).cast("double").alias("score"))
     scoring = fitted.encoder.transform(weekly.next_week_features(majority, anchor, last_week))
     scored = weekly.weekly_majority_demand(fitted.model.transform(scoring), settings)
     out = majority.select(*K, "last_order_date", "days_since_last_order", "category").join(scored, K, "inner")
-    return active(out, WEEK, settings).select(*FORECAST_COLUMNS, "category")
+    return active(out, WEEK, settings).select(*FORECAST_COLUMNS, "category", "score")
 
 
 def finish_plan(forecasts: DataFrame, stock_table: DataFrame, top: DataFrame, periods: int) -> DataFrame:
-    """Scale demand to the horizon, attach stock and top warehouses, compute what to send."""
+    """Scale demand to the horizon, attach stock and top warehouses, compute what to send.
+
+    Weekly forecasts keep the model's ``score`` behind the plan's columns.
+    """
     out = stock.stock_to_send(stock.attach_stock(stock.scale_horizon(forecasts, periods), stock_table))
-    return wh_ops.attach_top_warehouses(out, top).select(*PLAN_COLUMNS)
+    columns = PLAN_COLUMNS + ["score"] if "score" in out.columns else PLAN_COLUMNS
+    return wh_ops.attach_top_warehouses(out, top).select(*columns)
 
 
 def build_plan(store: TableStore, history: DataFrame, upload: DataFrame, ledger: DataFrame,
                cluster_lookup: DataFrame, coords: DataFrame, warehouses: DataFrame,
                unit: str, periods: int, settings: ForecastSettings = DEFAULT_SETTINGS,
                scoring: str = CALENDAR_SCORING) -> tuple[DataFrame, dt.date | None]:
-    """Run a whole forecast; returns the plan and the latest shipment date.
+    """Run a whole forecast; returns the plan (a weekly one with the model's ``score``) and the latest shipment date.
 
     ``scoring`` picks the weekly model's scoring rows: ``"calendar"`` (lag,
     mean and trend 0) or ``"last_week"`` (lag and mean from the latest week).

@@ -8,16 +8,17 @@ counted. The anchor date is the latest shipment date in the history.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockpilot.config import DEFAULT_SETTINGS, MAJORITY, MINORITY, SERIES_KEYS, ForecastSettings
+from stockpilot.config import DEFAULT_SETTINGS, LEVELS, MAJORITY, MINORITY, SERIES_KEYS, ForecastSettings
 from stockpilot.operators import buckets, lookups, recency, segments, weekly
 from stockpilot.operators import warehouses as wh_ops
 from stockpilot.plans import forecast
 from stockpilot.plans.inputs import InputTables
-from stockpilot.sources.store import TableStore
+from stockpilot.sources.store import TableStore, checkpointed
 
 K = list(SERIES_KEYS)
 
@@ -336,3 +337,54 @@ def weekly_model_holdout_error(spark: SparkSession, tables_dir: str, holdout_wee
         F.sqrt(F.avg(F.pow(F.col("prediction") - F.col("label"), 2))).alias("rmse"),
         F.sqrt(F.avg(F.pow(F.lit(mean_label) - F.col("label"), 2))).alias("baseline_rmse"),
     )
+
+
+def forecast_accuracy_holdout(spark: SparkSession, tables_dir: str, weeks: int = 4,
+                              settings: ForecastSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """How far weekly forecasts miss the sales of the last complete weeks, next to a plain run rate.
+
+    Everything up to the first of those weeks is forecast as the weekly plan
+    would have been then: segments, activity, training and levels use earlier
+    lines only, and each week is scored with its own calendar features. One
+    row per week, over the series that have a forecast; without any, the
+    counts and units are 0 and the errors null.
+    """
+    sales, latest = history_sales(spark, tables_dir)
+    if latest.get() is None:
+        starts = []
+    else:
+        last_sunday = latest.get() - dt.timedelta(days=latest.get().isoweekday() % 7)
+        starts = [last_sunday - dt.timedelta(days=7 * n - 1) for n in range(weeks, 0, -1)]
+    listed = spark.createDataFrame([(start,) for start in starts], "week_start date")
+    first = F.lit(starts[0] if starts else None).cast("date")
+    known = sales.where(F.col("ship_date") < first)
+    anchor = recency.latest_date(known)
+    profile = checkpointed(forecast.segmented_profile(known, anchor, settings))
+    fitted = forecast.fit_weekly_model(forecast.weekly_training_table(known, profile, settings), settings)
+
+    demand = weekly.weekly_demand(sales)
+    recent = demand.where((F.col("week_start") < first) & (F.col("week_start") >= F.date_sub(first, settings.run_rate_days)))
+    rate = recent.groupBy(*K).agg(F.ceil(F.sum("quantity") / F.lit(float(settings.run_rate_weeks))).cast("bigint").alias("rate"))
+    scored = None
+    for start in starts:
+        # The scoring rows are those of the week after the given date's.
+        made = forecast.weekly_majority_forecasts(profile, fitted, start - dt.timedelta(days=7), settings)
+        made = made.select(*K, F.lit(start).alias("week_start"), "predicted_demand")
+        scored = made if scored is None else scored.unionByName(made)
+    if scored is None:
+        scored = demand.withColumn("predicted_demand", F.col("quantity")).drop("quantity").limit(0)
+    compared = (scored.join(demand, [*K, "week_start"], "left").join(rate, K, "left")
+                .withColumns({name: F.coalesce(F.col(name), F.lit(0)) for name in ("quantity", "rate")}))
+    by_week = compared.groupBy("week_start").agg(
+        F.count(F.lit(1)).alias("series_count"), F.sum("quantity").alias("actual_units"), F.sum("predicted_demand").alias("predicted_units"),
+        F.avg(F.abs(F.col("predicted_demand") - F.col("quantity"))).alias("model_error"),
+        F.avg(F.abs(F.col("rate") - F.col("quantity"))).alias("run_rate_error"),
+    )
+    return listed.join(by_week, "week_start", "left").select(
+        "week_start", *(F.coalesce(F.col(name), F.lit(0)).cast("bigint").alias(name) for name in ("series_count", "actual_units", "predicted_units")),
+        "model_error", "run_rate_error")
+
+
+def forecast_weekly_levels(spark: SparkSession, tables_dir: str, settings: ForecastSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Model demand of active Majority series for next week, from rows whose width does not grow with the items."""
+    return forecast_weekly_majority(spark, tables_dir, replace(settings, series_encoding=LEVELS))
