@@ -22,6 +22,32 @@ def leading_iso_date(col: Column | str) -> Column:
     return F.when(head.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(head, ISO_DATE))
 
 
+def _numbered_date(col: Column) -> Column:
+    """Day, month and year in digits, parted by slashes, dots or dashes, as text with slashes."""
+    return F.translate(F.regexp_extract(col, r"^\s*([0-9]{1,2}([/.-])[0-9]{1,2}\2[0-9]{4})(?![0-9])", 1), ".-", "//")
+
+
+def day_first_votes(col: Column) -> Column:
+    """1 if a date in digits can only have its day first, -1 if only its month, else 0."""
+    digits = _numbered_date(col)
+    return F.try_to_date(digits, "d/M/yyyy").isNotNull().cast("int") - F.try_to_date(digits, "M/d/yyyy").isNotNull().cast("int")
+
+
+def export_date(col: Column, day_first: Column) -> Column:
+    """The calendar date at the start of a report's date text; null if there is no real date.
+
+    Read are ``2025-07-05`` and ``2025/07/05``, ``05-Jul-2025`` and ``5 Jul 2025``,
+    and dates in digits such as ``07/05/2025``, whose order ``day_first`` tells.
+    Any time and offset behind the date are ignored.
+    """
+    iso = F.translate(F.regexp_extract(col, r"^\s*([0-9]{4}([/-])[0-9]{2}\2[0-9]{2})(?![0-9])", 1), "/", "-")
+    named = F.translate(F.regexp_extract(col, r"^\s*([0-9]{1,2}([ -])[A-Za-z]{3}\2[0-9]{4})(?![0-9])", 1), " ", "-")
+    digits = _numbered_date(col)
+    return F.coalesce(
+        F.try_to_date(iso, ISO_DATE), F.try_to_date(named, "d-MMM-yyyy"),
+        F.when(day_first, F.try_to_date(digits, "d/M/yyyy")).otherwise(F.try_to_date(digits, "M/d/yyyy")))
+
+
 def iso_text(col: Column | str) -> Column:
     """Format a date as ``yyyy-MM-dd``, blank when null (the stored form)."""
     c = F.col(col) if isinstance(col, str) else col

@@ -9,15 +9,15 @@ from __future__ import annotations
 
 import re
 from functools import reduce
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stockpilot.functions.dates import ISO_DATE, leading_iso_date
+from stockpilot.functions.dates import ISO_DATE, day_first_votes, export_date, leading_iso_date
 from stockpilot.functions.text import digits_to_long, lenient_long
 from stockpilot.sources import schemas
+from stockpilot.sources.csv_records import read_fields
 from stockpilot.sources.store import HadoopFiles
 
 PARQUET = "parquet"
@@ -46,46 +46,88 @@ def read_typed(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
                required: tuple[str, ...] = ()) -> DataFrame:
     """Read a table or report export into exactly the columns of ``schema``.
 
-    Parquet columns are cast to the declared types. CSV is read as text by header,
-    headers are matched to column names case- and spacing-insensitively, and
-    each column is cast with ``try_cast`` so that a bad value becomes null.
-    Columns absent from the file are null, unless they are ``required``. Each
-    CSV file of a folder is read by its own header; Spark refuses such files
-    with brackets or braces in their names.
+    Parquet columns are cast to the declared types; CSV is read as by
+    ``read_export``. Columns absent from the input are null, unless they are
+    ``required``.
     """
-    if fmt == PARQUET:
-        return _typed(spark.read.parquet(path), path, schema, fmt, required)
-    if fmt != CSV:
+    if fmt == CSV:
+        return read_export(spark, path, schema, required).select(schema.names)
+    if fmt != PARQUET:
         raise ValueError(f"unsupported report format {fmt!r}")
-    files = [r["path"] for r in spark.read.format("binaryFile").load(path).select("path").collect()]
-    if not files:
-        raise ValueError(f"no report files at {path}")
-    reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-    return reduce(DataFrame.unionByName, (_typed(reader.csv(f), f, schema, fmt, required) for f in sorted(files)))
-
-
-def _typed(raw: DataFrame, path: str, schema: T.StructType, fmt: str, required: tuple[str, ...]) -> DataFrame:
-    by_name = {}
-    for c in raw.columns:
-        name = _snake(c)
-        by_name.setdefault(REPORT_ALIASES.get(name, name), c)
-    if missing := [name for name in required if name not in by_name]:
+    raw = spark.read.parquet(path)
+    by_name = _by_name(raw.columns, path, required)
+    return raw.select(*[
+        (F.col(f"`{raw.columns[by_name[field.name]]}`") if field.name in by_name else F.lit(None)).cast(field.dataType).alias(field.name)
+        for field in schema.fields])
+
+
+def _by_name(headers: list[str], path: str, required: tuple[str, ...]) -> dict[str, int]:
+    """The place of each column; ``path`` is named if one that is required is not there."""
+    found: dict[str, int] = {}
+    for i, header in enumerate(headers):
+        name = _snake(header)
+        found.setdefault(REPORT_ALIASES.get(name, name), i)
+    if missing := [name for name in required if name not in found]:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
-    cols = []
-    for field in schema.fields:
-        source = by_name.get(field.name)
-        if source is None:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-        elif fmt == CSV and not isinstance(field.dataType, T.StringType):
-            if isinstance(field.dataType, T.DateType):
-                cols.append(leading_iso_date(F.col(f"`{source}`")).alias(field.name))
-            elif isinstance(field.dataType, (T.LongType, T.IntegerType)):
-                cols.append(lenient_long(F.col(f"`{source}`")).cast(field.dataType).alias(field.name))
-            else:
-                cols.append(F.trim(F.col(f"`{source}`")).try_cast(field.dataType).alias(field.name))
+    return found
+
+
+def read_export(spark: SparkSession, path: str, schema: T.StructType, required: tuple[str, ...] = ()) -> DataFrame:
+    """Lines of CSV exports with the columns of ``schema``, and ``report_no``, ``line_no`` and ``date_text``.
+
+    Each file has its own header, matched to column names whatever its case
+    and spacing. Values are typed leniently: one that does not parse becomes
+    null. Files are numbered by name and lines by their place, from 1, unless
+    the schema and the file have a ``line_no`` of their own.
+
+    Dates may be written in any form that ``export_date`` reads. Whether dates
+    in digits have the day first is told by those of the file that can be read
+    one way only; without any, the month comes first. ``date_text`` is the
+    first date column as written. A file whose required dates all fail to read
+    is refused, since its lines would count for nothing.
+    """
+    parts = []
+    for headers, files, lines in read_fields(spark, path):
+        by_name = _by_name(headers, next(iter(files.values())), required)
+        text = {name: F.get("fields", F.lit(i)) for name, i in by_name.items()}
+        dates = [f.name for f in schema.fields if isinstance(f.dataType, T.DateType) and f.name in text]
+        if dates:
+            lines = _with_date_order(lines, text[dates[0]], files, dates[0] in required)
         else:
-            cols.append(F.col(f"`{source}`").cast(field.dataType).alias(field.name))
-    return raw.select(*cols)
+            lines = lines.withColumn("day_first", F.lit(False))
+        columns = [_parsed(text[f.name], f.dataType).alias(f.name) if f.name in text else F.lit(None).cast(f.dataType).alias(f.name)
+                   for f in schema.fields if f.name not in ("report_no", "line_no", "date_text")]
+        own = text.get("line_no") if "line_no" in schema.names else None
+        line_no = F.col("line_no") if own is None else lenient_long(own)
+        parts.append(lines.select(
+            F.col("file_no").cast("long").alias("report_no"), line_no.alias("line_no"),
+            (text[dates[0]] if dates else F.lit(None).cast("string")).alias("date_text"), *columns))
+    if not parts:
+        raise ValueError(f"no report lines at {path}")
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _with_date_order(lines: DataFrame, text: Column, files: dict[int, str], required: bool) -> DataFrame:
+    """``lines`` with ``day_first``, one answer per file."""
+    readable = F.coalesce(export_date(text, F.lit(True)), export_date(text, F.lit(False)))
+    votes = lines.groupBy("file_no").agg(
+        (F.sum(day_first_votes(text)) > 0).alias("day_first"), F.count(F.when(F.trim(text) != "", 1)).alias("written"), F.count(readable).alias("read")).collect()
+    for row in votes:
+        if required and row["written"] and not row["read"]:
+            raise ValueError(f"none of the dates in {files[row['file_no']]} can be read")
+    # One entry per file, of which the driver keeps a list anyway.
+    day_first = [row["file_no"] for row in votes if row["day_first"]]
+    return lines.withColumn("day_first", F.col("file_no").isin(day_first) if day_first else F.lit(False))
+
+
+def _parsed(text: Column, dtype: T.DataType) -> Column:
+    if isinstance(dtype, T.StringType):
+        return text
+    if isinstance(dtype, T.DateType):
+        return export_date(text, F.col("day_first"))
+    if isinstance(dtype, (T.LongType, T.IntegerType)):
+        return lenient_long(text).cast(dtype)
+    return F.trim(text).try_cast(dtype)
 
 
 def read_shipment_history(spark: SparkSession, path: str, fmt: str = PARQUET) -> DataFrame:
@@ -98,20 +140,16 @@ def read_shipment_report(spark: SparkSession, path: str, fmt: str = PARQUET) ->
 
 
 def read_ledger_report(spark: SparkSession, path: str, fmt: str = PARQUET) -> DataFrame:
-    """Ledger report rows; ``entry_id`` carries the file order.
+    """Ledger report rows; ``entry_id`` carries the order in which later lines override earlier ones.
 
-    A report export without an ``entry_id`` column gets one at the scan: ids
-    grow with the file's path and then the row's place in the file, which is
-    the order the inventory summary breaks same-day ties by.
+    A report export without an ``entry_id`` column gets one that grows with
+    the file's name and then the line's place in the file.
     """
-    df = read_typed(spark, path, schemas.LEDGER_REPORT, fmt, LEDGER_REQUIRED)
-    if fmt == CSV:
-        # A CSV file is read by one task, whose row numbers are the low 33 bits of the generated id.
-        row = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
-        files = F.array(*(F.lit(name) for name in sorted(df.inputFiles(), key=unquote)))
-        place = F.array_position(files, F.input_file_name()) * F.lit(1 << 33) + row
-        df = df.withColumn("entry_id", F.coalesce(F.col("entry_id"), place))
-    return df
+    if fmt != CSV:
+        return read_typed(spark, path, schemas.LEDGER_REPORT, fmt, LEDGER_REQUIRED)
+    lines = read_export(spark, path, schemas.LEDGER_REPORT, LEDGER_REQUIRED)
+    place = F.col("report_no") * F.lit(1 << 40) + F.col("line_no")
+    return lines.withColumn("entry_id", F.coalesce("entry_id", place)).select(schemas.LEDGER_REPORT.names)
 
 
 def read_warehouses(spark: SparkSession, path: str, fmt: str = PARQUET) -> DataFrame:
