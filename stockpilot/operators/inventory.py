@@ -104,8 +104,10 @@ def drop_zero_stock(summary: DataFrame) -> DataFrame:
 def upsert_by_key(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
     """Old rows whose key is absent from ``new`` (null equals null), plus all new rows.
 
-    Columns are matched by name; a column missing on one side is null there.
+    Columns, keys included, are matched by name; one missing on a side is null there.
     """
+    old, new = (side.withColumns({k: F.lit(None).cast(other.schema[k].dataType) for k in keys if k not in side.columns})
+                for side, other in ((old, new), (new, old)))
     new_keys = new.select(*[F.col(k).alias(f"_k_{k}") for k in keys]).distinct()
     cond = [old[k].eqNullSafe(new_keys[f"_k_{k}"]) for k in keys]
     kept = old.join(new_keys, cond, "left_anti")

@@ -11,7 +11,9 @@ from stockpilot.operators import sales as sales_ops
 from stockpilot.plans.forecast import write_combined_sales
 from stockpilot.plans.inputs import InputTables
 from stockpilot.sources import readers
-from stockpilot.sources.store import TableStore, HadoopFiles
+from stockpilot.sources.store import TableStore
+
+SHIPMENT_HISTORY = "shipment_history"
 
 
 def load_shipment_upload(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,28 +78,14 @@ def combine_sales(spark: SparkSession, tables_dir: str, store_dir: str | None =
     return write_combined_sales(store, combined)
 
 
-def append_aligned(spark: SparkSession, target_path: str, new: DataFrame) -> DataFrame:
-    """Append ``new`` to the Parquet table at ``target_path`` under its columns.
+def append_upload_to_history(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Add the typed upload to the stored shipment history, under the history's columns.
 
-    Columns the target lacks are dropped and target columns missing from the
-    new rows are null. A missing or empty target takes the new rows with
-    their own columns. An empty target's files are not removed, so its columns
-    are those of all its files: read it with ``mergeSchema``, as is done here.
-    Returns the table as read back.
+    A store without a history starts from the input table. No line is made
+    one with another: a line already in history then stands there twice.
     """
-    fs = HadoopFiles(spark)
-    reader = spark.read.option("mergeSchema", True)
-    target = reader.parquet(target_path) if fs.exists(target_path) else None
-    if target is None:
-        new.write.parquet(target_path)
-    elif target.isEmpty():
-        new.write.mode("append").parquet(target_path)
-        return spark.read.schema(new.schema).parquet(target_path)
-    else:
-        present = set(new.columns)
-        aligned = new.select(*[
-            F.col(f.name).cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType).alias(f.name)
-            for f in target.schema.fields
-        ])
-        aligned.write.mode("append").parquet(target_path)
-    return reader.parquet(target_path)
+    t = InputTables(spark, tables_dir)
+    store = TableStore.for_run(spark, store_dir)
+    if store.latest_version(SHIPMENT_HISTORY) is None:
+        store.overwrite(SHIPMENT_HISTORY, t.history())
+    return store.append(SHIPMENT_HISTORY, t.upload())

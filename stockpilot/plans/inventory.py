@@ -16,9 +16,11 @@ from stockpilot.functions.dates import iso_text
 from stockpilot.operators import inventory, stock
 from stockpilot.plans.inputs import InputTables
 from stockpilot.sources import readers
-from stockpilot.sources.store import TableStore
+from stockpilot.sources.store import TableStore, checkpointed
 
 INVENTORY_SUMMARY = "inventory_summary"
+#: Parts of the summary that the stream rewrites one by one.
+SUMMARY_BUCKETS = 32
 AsOf = dt.date | str | None
 
 
@@ -72,30 +74,36 @@ def drop_zero_stock(spark: SparkSession, tables_dir: str, as_of: AsOf = None) ->
     return inventory.drop_zero_stock(merge_summary(spark, tables_dir, as_of))
 
 
-def apply_ledger(store: TableStore, ledger_rows: DataFrame, as_of: AsOf, seed_path: str | None = None,
-                 version: int | None = None, base_version: int | None = None) -> DataFrame:
+def _merged(base: DataFrame, new: DataFrame) -> DataFrame:
+    return to_stored(inventory.drop_zero_stock(inventory.merge_summary(readers.summary_from_stored(base), new)))
+
+
+def apply_report(store: TableStore, ledger_rows: DataFrame, as_of: AsOf, version: int, buckets: int = SUMMARY_BUCKETS) -> None:
+    """Merge one ledger report into the summary before ``version`` and store the result as that version.
+
+    The summary is kept in ``buckets`` of (item, warehouse) pairs, each ordered
+    by pair, and only those that the report has pairs of are written. A report
+    without rows makes no version, and a version once made stays as it is.
+    """
+    if not store.is_committed(INVENTORY_SUMMARY, version) and not ledger_rows.isEmpty():
+        base = store.latest_version(INVENTORY_SUMMARY, below=version)
+        new = checkpointed(inventory.ledger_summary(ledger_rows, as_of))
+        store.merge(INVENTORY_SUMMARY, new, inventory.PAIR, _merged, buckets, version, base)
+
+
+def apply_ledger(store: TableStore, ledger_rows: DataFrame, as_of: AsOf, seed_path: str | None = None) -> DataFrame:
     """Merge one ledger upload into the stored summary and store the result.
 
     With no ledger rows nothing is written and the stored summary is
     returned. Otherwise the merged summary, zero stock dropped, becomes a new
-    version (``version`` when given, for replay-safe streaming) and is
-    returned as read back. It is stored by date, undated rows last. ``base_version`` pins the stored summary to merge
-    into; by default it is the latest.
+    version and is returned as read back. It is stored by date, undated rows last.
     """
-    if base_version is not None:
-        base = readers.summary_from_stored(store.read(INVENTORY_SUMMARY, version=base_version))
-    else:
-        base = stored_summary(store, seed_path)
+    base = stored_summary(store, seed_path)
     if ledger_rows.isEmpty():
         return base
     merged = inventory.drop_zero_stock(inventory.merge_summary(base, inventory.ledger_summary(ledger_rows, as_of)))
     stored = to_stored(merged).orderBy(F.col("last_order_date") == "", "last_order_date", "item_id", "warehouse_id")
-    if version is None:
-        written = store.overwrite(INVENTORY_SUMMARY, stored)
-    else:
-        store.write_version(INVENTORY_SUMMARY, stored, version)
-        written = store.read(INVENTORY_SUMMARY, version=version)
-    return readers.summary_from_stored(written)
+    return readers.summary_from_stored(store.overwrite(INVENTORY_SUMMARY, stored))
 
 
 def update_inventory_summary(spark: SparkSession, tables_dir: str, as_of: AsOf = None,

@@ -1,12 +1,17 @@
 """A folder of versioned Parquet tables: the forecast's stored state.
 
 Plain Parquet has no atomic replace, so a table is a folder of numbered
-versions ``<root>/<name>/v=<n>``. Every write of a version goes to a fresh
-attempt folder ``v=<n>/a-<id>``; a version counts once one of its attempts
-has Spark's job-commit marker ``_SUCCESS``, and readers take the highest
-committed version. A writer therefore never exposes a half-written table, a
-version re-written after a failure starts a new attempt, and nothing is ever
-deleted: an abandoned attempt is simply never read.
+versions. Data goes to a fresh folder first; a version then comes into being
+with one small file that names all data folders it consists of. So a version
+can share data with the one before it: rows are appended, or a few buckets
+replaced, without writing the rest again, and a failed or lost write is never
+seen.
+
+The naming file lies in a folder that is renamed into place. No file system
+puts one folder over another that holds something, so of several writers only
+one makes a version; the others start again from it. This needs a file system
+whose renames are atomic, such as HDFS; object stores need a committer that
+makes them so.
 
 The store lives on a file system every executor can reach. When no root is
 given it is a fresh folder under the session's ``spark.checkpoint.dir``, the
@@ -15,15 +20,19 @@ shared folder the cluster names for recoverable state.
 
 from __future__ import annotations
 
+import json
 import re
 import tempfile
 import uuid
+from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _VERSION_PREFIX = "v="
-_ATTEMPT_PREFIX = "a-"
+_BUCKET = "_bucket"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -76,12 +85,42 @@ class HadoopFiles:
         fs, jpath = self._fs(path)
         fs.mkdirs(jpath)
 
+    def write_text(self, path: str, text: str) -> None:
+        fs, jpath = self._fs(path)
+        out = fs.create(jpath, False)
+        out.write(bytearray(text.encode()))
+        out.close()
+
+    def read_text(self, path: str) -> str | None:
+        """The content of a small file, or None if there is none."""
+        fs, jpath = self._fs(path)
+        if not fs.exists(jpath):
+            return None
+        stream = fs.open(jpath)
+        try:
+            return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+
+    def rename(self, path: str, target: str) -> None:
+        """Put a folder in place of ``target``, or inside it if that is there and not empty."""
+        fs, jpath = self._fs(path)
+        fs.rename(jpath, self._jvm.org.apache.hadoop.fs.Path(target))
+
     def remove(self, path: str) -> None:
         """Remove a folder; callers pass only folders that they made themselves."""
         fs, jpath = self._fs(path)
         fs.delete(jpath, True)
 
 
+class Content(NamedTuple):
+    """What a version consists of: data folders below the table's, by bucket (null: any), and how rows were dealt to buckets."""
+    schema: T.StructType
+    folders: list[tuple[int | None, str]]
+    keys: list[str]
+    buckets: int
+
+
 class TableStore:
     """Versioned Parquet tables under one root folder."""
 
@@ -89,6 +128,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.fs = HadoopFiles(spark)
+        self._written: dict[str, set[str]] = {}
 
     @classmethod
     def for_run(cls, spark: SparkSession, root: str | None = None) -> "TableStore":
@@ -100,16 +140,9 @@ class TableStore:
     def table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def version_dir(self, name: str, version: int) -> str:
-        return f"{self.table_dir(name)}/{_VERSION_PREFIX}{version}"
-
-    def committed_attempt(self, name: str, version: int) -> str | None:
-        """The folder of the committed attempt of a version, if any."""
-        vdir = self.version_dir(name, version)
-        for entry in sorted(self.fs.list_dirs(vdir)):
-            if entry.startswith(_ATTEMPT_PREFIX) and self.fs.exists(f"{vdir}/{entry}/_SUCCESS"):
-                return f"{vdir}/{entry}"
-        return None
+    def commit_dir(self, name: str, version: int) -> str:
+        """The folder whose ``files.json`` makes the version."""
+        return f"{self.table_dir(name)}/{_VERSION_PREFIX}{version}/commit"
 
     def _versions(self, name: str) -> list[int]:
         """All versions begun, committed or not, oldest first."""
@@ -126,31 +159,124 @@ class TableStore:
         return next((v for v in newest_first if self.is_committed(name, v)), None)
 
     def is_committed(self, name: str, version: int) -> bool:
-        return self.committed_attempt(name, version) is not None
+        return self.fs.exists(f"{self.commit_dir(name, version)}/files.json")
 
-    def write_version(self, name: str, df: DataFrame, version: int) -> str:
-        """Write ``df`` as a new attempt of one version; returns the attempt folder."""
-        path = f"{self.version_dir(name, version)}/{_ATTEMPT_PREFIX}{uuid.uuid4().hex}"
-        df.write.parquet(path)
-        return path
-
-    def overwrite(self, name: str, df: DataFrame) -> DataFrame:
+    def content(self, name: str, version: int) -> Content | None:
+        """What a version consists of; None if it was never committed."""
+        text = self.fs.read_text(f"{self.commit_dir(name, version)}/files.json")
+        if text is None:
+            return None
+        found = json.loads(text)
+        return Content(T.StructType.fromJson(found["schema"]), [tuple(f) for f in found["folders"]], found["keys"], found["buckets"])
+
+    def _commit(self, name: str, version: int, content: Content) -> bool:
+        """Make the version, unless another writer has made it."""
+        own = uuid.uuid4().hex
+        folder = f"{self.table_dir(name)}/{_VERSION_PREFIX}{version}/c-{own}"
+        found = content._asdict() | {"schema": content.schema.jsonValue(), "writer": own}
+        self.fs.write_text(f"{folder}/files.json", json.dumps(found))
+        self.fs.rename(folder, self.commit_dir(name, version))
+        return json.loads(self.fs.read_text(f"{self.commit_dir(name, version)}/files.json"))["writer"] == own
+
+    def _write(self, name: str, df: DataFrame, version: int, keys: list[str] = (), buckets: int = 0) -> Content:
+        """Write ``df`` to a fresh folder, which no reader sees before it is part of a version."""
+        folder = f"{_VERSION_PREFIX}{version}/a-{uuid.uuid4().hex}"
+        path = f"{self.table_dir(name)}/{folder}"
+        self._written.setdefault(name, set()).add(folder)
+        if not buckets:
+            df.write.parquet(path)
+            return Content(df.schema, [(None, folder)], [], 0)
+        dealt = df.withColumn(_BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
+        dealt.repartition(_BUCKET).sortWithinPartitions(_BUCKET, *keys).write.partitionBy(_BUCKET).parquet(path)
+        made = [(int(d.removeprefix(f"{_BUCKET}=")), f"{folder}/{d}") for d in self.fs.list_dirs(path) if d.startswith(f"{_BUCKET}=")]
+        return Content(df.schema, made, list(keys), buckets)
+
+    def _frame(self, name: str, content: Content, schema: T.StructType | None = None) -> DataFrame:
+        schema = schema or content.schema
+        if not content.folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*(f"{self.table_dir(name)}/{folder}" for _, folder in content.folders))
+
+    def _change(self, name: str, make: Callable[[Content | None, int], Content], version: int | None = None, base: int | None = None) -> DataFrame:
+        """Commit what ``make`` gives for the version before; if another writer is faster, make it anew from theirs.
+
+        A given ``version`` is made from ``base`` and only once: later calls change nothing.
+        """
+        while True:
+            latest = self.latest_version(name) if version is None else base
+            number = (0 if latest is None else latest + 1) if version is None else version
+            if version is not None and self.is_committed(name, version):
+                return self.read(name, version=version)
+            made = make(None if latest is None else self.content(name, latest), number)
+            if self._commit(name, number, made):
+                return self._frame(name, made)
+
+    def overwrite(self, name: str, df: DataFrame, version: int | None = None) -> DataFrame:
         """Replace the table with ``df`` as a new version and read it back."""
+        written: list[Content] = []
+
+        def make(_: Content | None, number: int) -> Content:
+            # Data written once serves whichever version it becomes.
+            return written[0] if written else written.append(self._write(name, df, number)) or written[0]
+
+        return self._change(name, make, version)
+
+    def append(self, name: str, df: DataFrame) -> DataFrame:
+        """Add the rows of ``df`` under the table's columns, without writing the others again.
+
+        Columns that the table lacks are dropped, and those missing in ``df``
+        are null. A missing or empty table takes ``df`` with its own columns.
+        """
+        def make(old: Content | None, number: int) -> Content:
+            if old is None or self._frame(name, old).isEmpty():
+                return self._write(name, df, number)
+            aligned = df.select(*(
+                (F.col(f"`{f.name}`") if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in old.schema))
+            added = self._write(name, aligned, number)
+            return Content(old.schema, old.folders + added.folders, [], 0)
+
+        return self._change(name, make)
+
+    def merge(self, name: str, df: DataFrame, keys: list[str], combine: Callable[[DataFrame, DataFrame], DataFrame],
+              buckets: int, version: int | None = None, base: int | None = None) -> DataFrame:
+        """Replace the buckets of rows that ``df`` has keys in by ``combine(stored, df)``.
+
+        Rows are dealt to ``buckets`` by a hash of their keys, and all other
+        buckets stay as they are stored. ``combine`` must treat each key by
+        itself. If it changes the columns, or the table was dealt in another
+        way before, all rows are written again. A missing table counts as
+        empty with the columns of ``df``.
+        """
+        touched = {row[0] for row in df.select(F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")).distinct().collect()}
+
+        def make(old: Content | None, number: int) -> Content:
+            old = old or Content(df.schema, [], list(keys), buckets)
+            if (old.keys, old.buckets) == (list(keys), buckets) and df.select(keys).dtypes == [(k, old.schema[k].dataType.simpleString()) for k in keys]:
+                stay = [(bucket, folder) for bucket, folder in old.folders if bucket not in touched]
+                replaced = old._replace(folders=[f for f in old.folders if f not in stay])
+                made = combine(self._frame(name, replaced), df)
+                if not stay or made.schema.simpleString() == old.schema.simpleString():
+                    new = self._write(name, made, number, keys, buckets)
+                    return new._replace(folders=stay + new.folders)
+            return self._write(name, combine(self._frame(name, old), df), number, keys, buckets)
+
+        return self._change(name, make, version, base)
+
+    def remove_replaced(self, name: str) -> int:
+        """Remove the data that this object wrote and the latest version has no use for; returns the number of folders.
+
+        Earlier versions made of it can then no longer be read. What other runs wrote is left alone.
+        """
         latest = self.latest_version(name)
-        version = 0 if latest is None else latest + 1
-        path = self.write_version(name, df, version)
-        return self.spark.read.parquet(path)
+        used = {folder for _, folder in self.content(name, latest).folders} if latest is not None else set()
+        idle = {f for f in self._written.get(name, ()) if not any(u == f or u.startswith(f"{f}/") for u in used)}
+        for folder in idle:
+            self.fs.remove(f"{self.table_dir(name)}/{folder}")
+        self._written[name] = self._written.get(name, set()) - idle
+        return len(idle)
 
     def read(self, name: str, schema: T.StructType | None = None, version: int | None = None) -> DataFrame | None:
         """The latest committed version (or the given one); None when absent."""
-        if version is None:
-            version = self.latest_version(name)
-            if version is None:
-                return None
-        path = self.committed_attempt(name, version)
-        if path is None:
-            return None
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(path)
+        version = self.latest_version(name) if version is None else version
+        content = None if version is None else self.content(name, version)
+        return None if content is None else self._frame(name, content, schema)

@@ -9,21 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockpilot.operators import geography, stock
-from stockpilot.plans import ingest, inventory, planning, series
+from stockpilot.plans import inventory, planning, series
 from stockpilot.sources import readers
 from stockpilot.sources.store import TableStore
 from tests.conftest import tables
 
 
-def test_appending_twice_to_an_empty_table_keeps_new_columns(spark, scratch):
-    target = f"{scratch}/t"
-    spark.createDataFrame([], "a long, b long").write.parquet(target)
-    new = spark.createDataFrame([(1, 2)], "b long, c long")
-    ingest.append_aligned(spark, target, new)
-    out = ingest.append_aligned(spark, target, new)
-    assert [(r.b, r.c) for r in out.collect()] == [(1, 2), (1, 2)]
-
-
 def _report(folder: str, name: str, lines: list[str]) -> None:
     os.makedirs(folder, exist_ok=True)
     with open(f"{folder}/{name}", "w") as f:

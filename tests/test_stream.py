@@ -78,10 +78,9 @@ def test_stream_equals_batch_per_report_with_restarts(spark, scratch):
     _stage(spark, ledger, ids[0], f"{scratch}/work", files)
     run()
     # Simulate a crash inside the first step: output written, nothing committed.
-    attempt = store.committed_attempt(INVENTORY_SUMMARY, 1)
-    assert attempt is not None
+    made = store.commit_dir(INVENTORY_SUMMARY, 1)
     removed = 0
-    for path in (f"{ckpt}/commits/0", f"{ckpt}/commits/.0.crc", f"{attempt}/_SUCCESS", f"{attempt}/._SUCCESS.crc"):
+    for path in (f"{ckpt}/commits/0", f"{ckpt}/commits/.0.crc", f"{made}/files.json", f"{made}/.files.json.crc"):
         local = path[len("file:"):] if path.startswith("file:") else path
         if os.path.exists(local):
             os.remove(local)
