@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 # WGS-84 semi-major axis in km and flattening.
 WGS84_A_KM = 6378.137
 WGS84_F = 1 / 298.257223563
+# Haversine beyond which points are on opposite sides of the globe.
+FAR_SIDE = 0.9
 
 
 def point_terms(lat: Column, lon: Column) -> dict[str, Column]:
@@ -48,7 +50,11 @@ def pair_terms(b1: Column, l1: Column, cb1: Column, b2: Column, l2: Column, cb2:
 
 
 def km_from_terms(hav: Column, sp2: Column, cp2: Column, sq2: Column, cq2: Column) -> Column:
-    """Distance in km from pair terms; 0 for equal points, null for null input."""
+    """Distance in km from pair terms; 0 for equal points, null for null input.
+
+    The correction for flattening fails for points on opposite sides of the
+    globe. Over about 16,000 km it is left out, at an error of 0.6 % at most.
+    """
     sigma = 2 * F.asin(F.least(F.lit(1.0), F.sqrt(hav)))
     sin_sigma = F.sin(sigma)
     x = (sigma - sin_sigma) * sp2 * cq2 / (F.lit(1.0) - hav)
@@ -57,7 +63,7 @@ def km_from_terms(hav: Column, sp2: Column, cp2: Column, sq2: Column, cq2: Colum
     return (
         F.when(hav.isNull(), F.lit(None).cast("double"))
         .when(hav <= 0, F.lit(0.0))
-        .when(hav >= 1, WGS84_A_KM * sigma)
+        .when(hav >= FAR_SIDE, WGS84_A_KM * sigma)
         .otherwise(km)
     )
 

@@ -9,8 +9,9 @@ the shipment table then meets it through a single lookup join.
 from __future__ import annotations
 
 import math
+from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockpilot.functions.geo import km_from_terms, pair_terms, point_terms
@@ -18,9 +19,13 @@ from stockpilot.functions.text import strip_space
 from stockpilot.operators.lookups import bounded_broadcast
 from stockpilot.sources.store import checkpointed
 
-# Candidate warehouses are compared in chunks of this many, carried as one
-# array per chunk so that no row is emitted per (destination, warehouse) pair.
-CANDIDATE_CHUNK = 4096
+# The largest registry that every destination is compared with as a whole.
+ARRAY_CANDIDATES = 1024
+# What distances are computed from, per point.
+TERMS = ("beta", "lam", "cos_beta")
+# A little under the smallest radius of curvature of the ellipsoid: a distance
+# is never less than this times the angle between two points.
+LEAST_RADIUS_KM = 6330.0
 
 
 def with_point_terms(df: DataFrame, lat: str = "lat", lon: str = "lon", prefix: str = "") -> DataFrame:
@@ -44,38 +49,24 @@ def warehouse_points(warehouses: DataFrame, coords: DataFrame) -> DataFrame:
 def nearest_warehouse(destinations: DataFrame, candidates: DataFrame) -> DataFrame:
     """For each destination point, the nearest candidate warehouse.
 
-    ``destinations``: ``postal_code, lat, lon`` (complete points only).
+    ``destinations``: ``postal_code, lat, lon`` (complete points, no code twice).
     ``candidates``: ``warehouse_id, priority, lat, lon`` (complete points only).
     Ties in distance go to the lowest ``priority``. Returns
     ``postal_code, warehouse_id, distance_km``; no distance cap applies.
 
-    The candidates are grouped into arrays of at most ``CANDIDATE_CHUNK``
-    warehouses; every destination is scored against each array with
-    higher-order functions inside the JVM, and the per-chunk winners are
-    reduced with ``min`` on ``(distance, priority, warehouse_id)``.
+    A registry of up to ``ARRAY_CANDIDATES`` warehouses travels as one array,
+    and each destination is scored against it inside the JVM. A larger one is
+    searched through a grid.
     """
     candidates = checkpointed(candidates)
     n = candidates.count()
-    if n == 0:
-        return destinations.select(
-            "postal_code",
-            F.lit(None).cast("string").alias("warehouse_id"),
-            F.lit(None).cast("double").alias("distance_km"),
-        )
-    n_chunks = max(1, math.ceil(n / CANDIDATE_CHUNK))
-    chunk_of = F.pmod(F.xxhash64("warehouse_id"), F.lit(n_chunks)) if n_chunks > 1 else F.lit(0)
-    cands = with_point_terms(candidates)
-    chunks = cands.groupBy(chunk_of.alias("_chunk")).agg(
-        F.collect_list(F.struct("priority", "warehouse_id", "beta", "lam", "cos_beta")).alias("_cands")
-    )
-    if n_chunks > 1:
-        dests = destinations.withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.lit(n_chunks - 1))))
-    else:
-        dests = destinations.withColumn("_chunk", F.lit(0))
+    if n > ARRAY_CANDIDATES:
+        return _nearest_by_grid(destinations, candidates, n)
+    cands = with_point_terms(candidates).agg(F.collect_list(F.struct("priority", "warehouse_id", "beta", "lam", "cos_beta")).alias("_cands"))
     # Scoring is the costly step: spread the destinations over every core,
     # even when an upstream aggregation left them in a single partition.
     parallelism = destinations.sparkSession.sparkContext.defaultParallelism
-    dests = with_point_terms(dests).repartition(parallelism)
+    dests = with_point_terms(destinations).repartition(parallelism).withColumn("_one", F.lit(1))
 
     def pair(c):
         t = pair_terms(F.col("beta"), F.col("lam"), F.col("cos_beta"), c["beta"], c["lam"], c["cos_beta"])
@@ -85,17 +76,61 @@ def nearest_warehouse(destinations: DataFrame, candidates: DataFrame) -> DataFra
         km = km_from_terms(t["hav"], t["sp2"], t["cp2"], t["sq2"], t["cq2"])
         return F.struct(km.alias("km"), t["priority"].alias("priority"), t["warehouse_id"].alias("warehouse_id"))
 
-    # At most n_chunks rows of at most CANDIDATE_CHUNK warehouses each: bounded by construction.
-    scored = dests.join(F.broadcast(chunks), "_chunk").select(
-        "postal_code", F.array_min(F.transform(F.transform("_cands", pair), score)).alias("best")
-    )
-    if n_chunks > 1:
-        scored = scored.groupBy("postal_code").agg(F.min("best").alias("best"))
-    return scored.select(
-        "postal_code",
-        F.col("best.warehouse_id").alias("warehouse_id"),
-        F.col("best.km").alias("distance_km"),
-    )
+    # One row of at most ARRAY_CANDIDATES warehouses.
+    scored = dests.join(F.broadcast(cands.withColumn("_one", F.lit(1))), "_one").select(
+        "postal_code", F.array_min(F.transform(F.transform("_cands", pair), score)).alias("best"))
+    return _best(scored)
+
+
+def _best(scored: DataFrame) -> DataFrame:
+    return scored.select("postal_code", F.col("best.warehouse_id").alias("warehouse_id"), F.col("best.km").alias("distance_km"))
+
+
+def _on_sphere(df: DataFrame) -> DataFrame:
+    """Add the terms of each point and ``at``, its place on a sphere of radius 1, where poles and date line are like any other place."""
+    lat, lon = F.radians("lat"), F.radians("lon")
+    at = F.array(F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))
+    return with_point_terms(df).withColumn("at", at)
+
+
+def grid_neighbours(destinations: DataFrame, candidates: DataFrame, side: float) -> DataFrame:
+    """Pairs of a destination and a warehouse in its cell or one of the 26 around it, cells being cubes of that side."""
+    def cell(shift: list[int]) -> Column:
+        return F.struct(*((F.floor(F.col("at")[i] / side) + shift[i]).alias(f"c{i}") for i in range(3)))
+
+    around = F.array(*(cell(list(shift)) for shift in product((-1, 0, 1), repeat=3)))
+    near = candidates.select(F.explode(around).alias("cell"), "warehouse_id", "priority", *(F.col(c).alias(f"wh_{c}") for c in TERMS))
+    return destinations.withColumn("cell", cell([0, 0, 0])).join(near, "cell")
+
+
+def _nearest_by_grid(destinations: DataFrame, candidates: DataFrame, n: int) -> DataFrame:
+    """Search the cells around each destination, then larger ones, until no warehouse outside them can be nearer.
+
+    A destination's cell and those around it hold every warehouse within one
+    side of the cell. So the nearest one found is the nearest of all if it is
+    nearer than that; the other destinations go on with cells three times as wide.
+    """
+    candidates = checkpointed(_on_sphere(candidates))
+    left = checkpointed(_on_sphere(destinations))
+    # About one warehouse per cell, if they were spread evenly over the globe.
+    side = math.sqrt(4 * math.pi / n)
+    done = None
+    while True:
+        pairs = grid_neighbours(left, candidates, side)
+        t = pair_terms(*(F.col(c) for c in TERMS), *(F.col(f"wh_{c}") for c in TERMS))
+        pairs = pairs.withColumns(t)
+        km = km_from_terms(*(F.col(k) for k in t))
+        found = pairs.groupBy("postal_code").agg(F.min(F.struct(km.alias("km"), "priority", "warehouse_id")).alias("best"))
+        # A cell as wide as the globe has all warehouses around it.
+        sure_km = math.inf if side >= 2 else 2 * math.asin(side / 2) * LEAST_RADIUS_KM
+        found = checkpointed(found.where(F.col("best.km") < sure_km))
+        done = found if done is None else done.unionByName(found)
+        if side >= 2:
+            return _best(done)
+        left = checkpointed(left.join(found, "postal_code", "left_anti"))
+        if left.isEmpty():
+            return _best(done)
+        side *= 3
 
 
 def destination_lookup(coords: DataFrame, warehouses: DataFrame) -> DataFrame:
