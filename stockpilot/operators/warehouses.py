@@ -21,17 +21,19 @@ def warehouse_revenue(sales: DataFrame) -> DataFrame:
     return rows.groupBy(*K, "warehouse_id").agg(F.coalesce(F.sum("sales"), F.lit(0)).cast(REVENUE).alias("revenue"))
 
 
-def top_warehouses(revenue: DataFrame, settings: ForecastSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """The best-selling warehouses of each series, joined with ``', '``.
+def best_warehouses(revenue: DataFrame, settings: ForecastSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """The rows of each series' best-selling warehouses, with their ``rank``.
 
     Ranked by revenue descending, ties by warehouse id. The ``rank <= k``
-    filter lets Spark keep only the top rows of each series before the
-    shuffle, and only those few rows are gathered per series.
+    filter lets Spark keep only the top rows of each series before the shuffle.
     """
-    k = settings.top_warehouses
     w = Window.partitionBy(*K).orderBy(F.col("revenue").desc(), F.col("warehouse_id").asc())
-    top = revenue.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= k)
-    listed = top.groupBy(*K).agg(F.sort_array(F.collect_list(F.struct("_rank", "warehouse_id"))).alias("_top"))
+    return revenue.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= settings.top_warehouses)
+
+
+def top_warehouses(revenue: DataFrame, settings: ForecastSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """The best-selling warehouses of each series, joined with ``', '``; only those few rows are gathered per series."""
+    listed = best_warehouses(revenue, settings).groupBy(*K).agg(F.sort_array(F.collect_list(F.struct("rank", "warehouse_id"))).alias("_top"))
     return listed.select(*K, F.array_join(F.transform("_top", lambda t: t["warehouse_id"]), ", ").alias("top_warehouses"))
 
 
