@@ -86,7 +86,7 @@ def _best(scored: DataFrame) -> DataFrame:
     return scored.select("postal_code", F.col("best.warehouse_id").alias("warehouse_id"), F.col("best.km").alias("distance_km"))
 
 
-def _on_sphere(df: DataFrame) -> DataFrame:
+def on_sphere(df: DataFrame) -> DataFrame:
     """Add the terms of each point and ``at``, its place on a sphere of radius 1, where poles and date line are like any other place."""
     lat, lon = F.radians("lat"), F.radians("lon")
     at = F.array(F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))
@@ -110,8 +110,8 @@ def _nearest_by_grid(destinations: DataFrame, candidates: DataFrame, n: int) ->
     side of the cell. So the nearest one found is the nearest of all if it is
     nearer than that; the other destinations go on with cells three times as wide.
     """
-    candidates = checkpointed(_on_sphere(candidates))
-    left = checkpointed(_on_sphere(destinations))
+    candidates = checkpointed(on_sphere(candidates))
+    left = checkpointed(on_sphere(destinations))
     # About one warehouse per cell, if they were spread evenly over the globe.
     side = math.sqrt(4 * math.pi / n)
     done = None

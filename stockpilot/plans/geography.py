@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stockpilot.config import DEFAULT_SETTINGS, ForecastSettings
 from stockpilot.functions.text import strip_space
-from stockpilot.operators import geography
+from stockpilot.operators import coverage, geography
 from stockpilot.plans.inputs import InputTables
 
 
@@ -36,10 +36,24 @@ def reassign_warehouse(spark: SparkSession, tables_dir: str,
     return out.select("row_no", "warehouse_id")
 
 
+def _distinct_lines(t: InputTables) -> DataFrame:
+    """History and upload with trimmed warehouses; repeated lines count once."""
+    columns = ["ship_date", "item_id", "quantity", "product_amount", "warehouse_id", "postal_code", "sales"]
+    lines = t.history().select(columns).unionByName(t.upload().select(columns))
+    return lines.withColumn("warehouse_id", strip_space("warehouse_id")).distinct()
+
+
 def far_shipment_routes(spark: SparkSession, tables_dir: str, settings: ForecastSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Which warehouses ship far in place of a nearer one: lines, units and mean distances. Repeated lines count once."""
     t = InputTables(spark, tables_dir)
-    columns = ["ship_date", "item_id", "quantity", "product_amount", "warehouse_id", "postal_code", "sales"]
-    lines = t.history().select(columns).unionByName(t.upload().select(columns))
-    lines = lines.withColumn("warehouse_id", strip_space("warehouse_id")).distinct()
-    return geography.far_routes(lines, t.coordinates(), t.warehouses(), settings.max_ship_km)
+    return geography.far_routes(_distinct_lines(t), t.coordinates(), t.warehouses(), settings.max_ship_km)
+
+
+def stocking_sites(spark: SparkSession, tables_dir: str, settings: ForecastSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Which warehouses to stock each item in, so that few sites bring its buyers within ``max_ship_km``."""
+    t = InputTables(spark, tables_dir)
+    coords = t.coordinates()
+    located = F.col("lat").isNotNull() & F.col("lon").isNotNull()
+    return coverage.stocking_sites(
+        _distinct_lines(t), coords.where(located).select("postal_code", "lat", "lon"),
+        geography.warehouse_points(t.warehouses(), coords).where(located).select("warehouse_id", "priority", "lat", "lon"), settings.max_ship_km)
