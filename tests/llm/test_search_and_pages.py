@@ -66,11 +66,37 @@ def test_page_without_article():
     assert html_text.main_text(page).endswith("it is long.\nThe end") and "Home" not in html_text.main_text(page)
 
 
+STORY = "This is the story of a man who went to the sea and to the hills, and it is long."
+RUSSIAN = "Это длинная история о человеке, который ушёл к морю и в горы, а потом вернулся домой поздно вечером."
+
+
+@pytest.mark.parametrize("page, text", [
+    (f'<div class="content no-sidebar"><h1>Title</h1><p>{STORY}</p></div>', f"Title\n{STORY}"),
+    (f'<article><div class="has-comments"><p>{STORY}</p></div></article>', STORY),
+    (f'<svg class="i"/><p>{STORY}</p>', STORY),
+    (f'<a name="top"><p>{STORY}</p>', STORY),
+    (f'<div><a href="/">Home</div><p>{STORY}</p>', STORY),
+    (f'<div><a href="/">Home</a></div><div><p>{RUSSIAN}</p></div>', RUSSIAN),
+    (f'<div class="post-header"><h1>Title</h1></div><p>{STORY}</p>', f"Title\n{STORY}"),
+    (f'<div class="sidebar-page"><h1>Title</h1><p>{STORY}</p><div class="comments"><p>{STORY}</p></div></div>', f"Title\n{STORY}"),
+])
+def test_names_and_loose_markup_do_not_hide_the_text(page, text):
+    assert html_text.main_text(f"<body>{page}</body>") == text
+
+
+def test_each_rule_decides():
+    listing = "Oak table 120 cm, pine chair 45 cm, birch shelf 80 cm, walnut desk 140 cm, ash bench 90 cm."
+    assert html_text.main_text(f"<p>{STORY}</p><p>{listing}</p>") == STORY  # few stop words
+    assert html_text.main_text(f"<p>{STORY}</p><p><a href='x'>{STORY}</a></p>") == STORY  # mostly link
+    # A short block goes with its nearest decided neighbour, inside an article too.
+    links = "<p><a href='x'>Read on elsewhere</a></p>"
+    assert html_text.main_text(f"<article><p>{STORY}</p><p>The end</p>{links}{links}<p>More</p>{links}</article>") == f"{STORY}\nThe end"
+
+
 @pytest.mark.parametrize("menu", [
     "<form><select>" + "<option value=x>Land" * 60 + "</select></form>", "<nav><ul>" + "<li class=x>Page" * 60 + "</ul></nav>", "<form>" + "<span>Field" * 60 + "</form>"])
 def test_text_after_a_menu_of_unclosed_tags(menu):
-    story = "This is the story of a man who went to the sea and to the hills, and it is long."
-    assert html_text.main_text(f"<body>{menu}<article><p>{story}</p></article></body>") == story
+    assert html_text.main_text(f"<body>{menu}<article><p>{STORY}</p></article></body>") == STORY
 
 
 def test_odd_pages(spark):
@@ -78,3 +104,4 @@ def test_odd_pages(spark):
     pages = spark.createDataFrame([(i, None, h, "x") for i, h in enumerate(odd)], "page_id long, url string, html string, text string")
     texts = {r.page_id: r.text for r in html_text.extract(pages).collect()}
     assert [texts[i] for i in range(len(odd))] == ["", "", "<", "a < b", "", "cut &am", "", "", "deep", "text", ""]
+    assert html_text.extract(pages.limit(0)).count() == 0
