@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockpilot.llm.tables import read
+from stockpilot.sources.store import TableStore
 
 
 class Rule(NamedTuple):
@@ -43,6 +44,8 @@ MORE_RULES = (
 )
 RULES = BASE_RULES + MORE_RULES
 RULE_VERSION = "2"
+#: Name of the stored ledger.
+LEDGER = "secret_ledger"
 
 
 def blob_id(text: Column) -> Column:
@@ -93,6 +96,18 @@ def scan(docs: DataFrame, ledger: DataFrame | None = None, version: str = RULE_V
     known = scan_unseen(docs, ledger, version=version)
     if ledger is not None:
         known = known.unionByName(ledger.where(F.col("rule_version") == version).select(known.columns))
+    return _with_spans(docs, known)
+
+
+def scan_stored(docs: DataFrame, store: TableStore, version: str = RULE_VERSION) -> DataFrame:
+    """Like ``scan``, with the ledger kept in ``store``: texts that any earlier run scanned at this version are not scanned again."""
+    ledger = store.append(LEDGER, scan_unseen(docs, store.read(LEDGER), version=version))
+    # Two runs at once may both have scanned a text, with the same result.
+    known = ledger.where(F.col("rule_version") == version).groupBy("blob").agg(F.first("spans").alias("spans"))
+    return _with_spans(docs, known)
+
+
+def _with_spans(docs: DataFrame, known: DataFrame) -> DataFrame:
     keyed = docs.drop("spans").withColumn("_blob", blob_id(F.col("text")))
     return keyed.join(known.select(F.col("blob").alias("_blob"), "spans"), "_blob", "left").drop("_blob")
 
@@ -123,9 +138,13 @@ def redacted(docs: DataFrame) -> DataFrame:
     return redact(scan(aside)).withColumnRenamed("_own_spans", "spans").select(docs.columns)
 
 
-def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Secrets of every document: counts per base kind, a checksum of the base spans, and all spans."""
-    found = scan(read(spark, tables_dir, "documents").select("doc_id", "text")).select("doc_id", "spans")
+def document_secrets(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Secrets of every document: counts per base kind, a checksum of the base spans, and all spans.
+
+    Runs that share ``store_dir`` share a ledger, so each scans only texts that are new.
+    """
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    found = scan_stored(docs, TableStore.for_run(spark, store_dir)).select("doc_id", "spans")
     base = [rule.kind for rule in BASE_RULES]
     return found.select(
         "doc_id", *(F.size(_of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base),

@@ -27,18 +27,22 @@ WEIGHTS = (5.0, 2.0, 1.0)
 TOTAL_SHARE = 1.5
 MAX_REPEATS = 2
 BLOCK_WORDS = 64
+#: Small sources are cut into shorter blocks, to have this many of them; a block has at least the words below.
+LEAST_BLOCKS = 200
+LEAST_BLOCK_WORDS = 4
 SHARDS = 64
 SEED = 42
 _SLOTS_AT_ONCE = 10_000
 
 
 class Source(NamedTuple):
-    """One source: its place in the order, words in it and before it, target words, blocks, and drawn slots."""
+    """One source: its place in the order, words in it and before it, target words, words per block, blocks, and drawn slots."""
     number: int
     name: str | None
     size: int
     before: int
     target: float
+    block_words: int
     blocks: int
     slots: int
 
@@ -67,10 +71,11 @@ def plan_sources(sized: DataFrame, block_words: int) -> list[Source]:
     rows = sorted(rows, key=lambda r: (r["source"] is None, r["source"] or ""))
     plan, before = [], 0
     for i, (row, target) in enumerate(zip(rows, targets([r["size"] for r in rows]), strict=True)):
-        blocks = math.ceil(row["size"] / block_words)
+        words = min(block_words, max(LEAST_BLOCK_WORDS, row["size"] // LEAST_BLOCKS))
+        blocks = math.ceil(row["size"] / words)
         # By the source's mean block: its last one is short, which counts in a small source. None is left out.
         slots = max(1, round(target * blocks / row["size"])) if target else 0
-        plan.append(Source(i, row["source"], row["size"], before, target, blocks, slots))
+        plan.append(Source(i, row["source"], row["size"], before, target, words, blocks, slots))
         before += row["size"]
     return plan
 
@@ -127,18 +132,19 @@ def pack(sized: DataFrame, block_words: int = BLOCK_WORDS) -> tuple[DataFrame, l
     placed = global_running(sized, order, "size", "position", "_end")
     sources = plan_sources(sized, block_words)
     known = sized.sparkSession.createDataFrame(
-        [(s.name, s.number, s.before, s.size, s.target) for s in sources],
-        "_name string, number int, _before long, source_size long, target double")
+        [(s.name, s.number, s.before, s.size, s.target, s.block_words) for s in sources],
+        "_name string, number int, _before long, source_size long, target double, _words long")
     placed = placed.join(F.broadcast(known), F.col("source").eqNullSafe(F.col("_name")))
     end = F.col("_end") - F.col("_before")
     start = end - F.col("size")
+    words = F.col("_words")
 
     def part(block):
-        inside = F.greatest(block * block_words, start)
-        return F.struct(block.alias("block"), (inside - start).alias("skip"), (F.least((block + 1) * block_words, end) - inside).alias("words"))
+        inside = F.greatest(block * words, start)
+        return F.struct(block.alias("block"), (inside - start).alias("skip"), (F.least((block + 1) * words, end) - inside).alias("words"))
 
-    reached = F.transform(F.sequence(F.floor(start / block_words), F.floor((end - 1) / block_words)), part)
-    return placed.withColumn("blocks", F.when(F.col("size") > 0, reached)).drop("_name", "_before", "_end"), sources
+    reached = F.transform(F.sequence(F.floor(start / words), F.floor((end - 1) / words)), part)
+    return placed.withColumn("blocks", F.when(F.col("size") > 0, reached)).drop("_name", "_before", "_end", "_words"), sources
 
 
 def draw(packed: DataFrame, sources: list[Source]) -> DataFrame:

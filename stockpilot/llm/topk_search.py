@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -84,8 +85,8 @@ def search_block(ids: np.ndarray, lists: SortedLists, query_ids: np.ndarray, que
 def nearest(vectors: DataFrame, queries: DataFrame, top: int = TOP) -> DataFrame:
     """The ``top`` vectors of highest integer inner product for each query: (query_id, rank, vec_id, score).
 
-    Both inputs have ``vec_id`` and ``values`` (array of long, of one length). A vector is no
-    candidate of the query with its id; ties go to the smaller id. Repeated
+    Both inputs have ``vec_id`` and ``values`` (array of long). Only vectors as long as the query are
+    candidates, but for the one with its id; ties go to the smaller id. Repeated
     rows of one id are one vector, the smallest if they differ. Sums must stay below 2^53.
     """
     spark = vectors.sparkSession
@@ -96,45 +97,51 @@ def nearest(vectors: DataFrame, queries: DataFrame, top: int = TOP) -> DataFrame
     found = None
     for number in range(sets):
         rows = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(sets)) == number).toArrow() if n else None
-        query_ids, query_values = _arrays(rows) if n else (np.zeros(0, np.int64), np.zeros((0, 0)))
-        part = _search(vectors, spark.sparkContext.broadcast((query_ids, query_values)), top)
+        part = _search(vectors, spark.sparkContext.broadcast(_by_length(rows) if n else {}), top)
         found = part if found is None else found.unionByName(part)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
             .select("query_id", "rank", "vec_id", "score"))
 
 
-def _arrays(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    ids = np.asarray(rows["vec_id"])
-    values = rows["values"]
+def _by_length(rows: pa.Table | pa.RecordBatch) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """Ids and vectors, one matrix for each length of vector."""
+    ids, values = np.asarray(rows["vec_id"]), rows["values"]
     values = values.combine_chunks() if isinstance(values, pa.ChunkedArray) else values
-    return ids, np.asarray(values.flatten()).reshape(len(ids), -1 if len(ids) else 0)
+    lengths, flat = np.asarray(pc.list_value_length(values)), np.asarray(values.flatten())
+    return {int(n): (ids[lengths == n], flat[np.repeat(lengths == n, lengths)].reshape(-1, n)) for n in np.unique(lengths)}
 
 
 def _search(vectors: DataFrame, sent, top: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        query_ids, queries = sent.value
         best: dict[int, list[tuple[float, int]]] = {}
-        floor = np.full(len(query_ids), -np.inf)
+        floors = {length: np.full(len(ids), -np.inf) for length, (ids, _) in sent.value.items()}
         for batch in batches:
             for at in range(0, batch.num_rows, BLOCK_ROWS):
-                ids, values = _arrays(batch.slice(at, BLOCK_ROWS))
-                lists = SortedLists(values)
-                for first in range(0, len(query_ids), QUERY_ROWS):
-                    some = slice(first, first + QUERY_ROWS)
-                    for q, found, scores in search_block(ids, lists, query_ids[some], queries[some].astype(np.float64), floor[some], top):
-                        if len(found):
-                            ranked = sorted({*best.get(first + q, ()), *zip((-scores).tolist(), found.tolist(), strict=True)})[:top]
-                            best[first + q] = ranked
-                            if len(ranked) == top:
-                                floor[first + q] = -ranked[-1][0]
-        rows = [(int(query_ids[q]), vec_id, int(-score)) for q, ranked in best.items() for score, vec_id in ranked]
+                for length, (ids, values) in _by_length(batch.slice(at, BLOCK_ROWS)).items():
+                    if length in sent.value:
+                        _search_all(ids, SortedLists(values), *sent.value[length], floors[length], best, top)
+        rows = [(query_id, vec_id, int(-score)) for query_id, ranked in best.items() for score, vec_id in ranked]
         columns = zip(*rows, strict=True) if rows else ([], [], [])
         yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["query_id", "vec_id", "score"])
 
     return vectors.mapInArrow(run, "query_id long, vec_id long, score long")
 
 
+def _search_all(ids: np.ndarray, lists: SortedLists, query_ids: np.ndarray, queries: np.ndarray, floor: np.ndarray,
+                best: dict[int, list[tuple[float, int]]], top: int) -> None:
+    """Search one block for all queries; raises ``floor`` and keeps the ``best`` (-score, id) per query id."""
+    for first in range(0, len(query_ids), QUERY_ROWS):
+        some = slice(first, first + QUERY_ROWS)
+        for q, found, scores in search_block(ids, lists, query_ids[some], queries[some].astype(np.float64), floor[some], top):
+            if len(found):
+                query_id = int(query_ids[first + q])
+                ranked = sorted({*best.get(query_id, ()), *zip((-scores).tolist(), found.tolist(), strict=True)})[:top]
+                best[query_id] = ranked
+                if len(ranked) == top:
+                    floor[first + q] = -ranked[-1][0]
+
+
 def whole_numbers(embeddings: DataFrame, scale: int = SCALE) -> DataFrame:
     """(vec_id, values): components times ``scale``, rounded down.
 

@@ -48,6 +48,13 @@ def test_few_or_no_vectors(spark):
     assert topk_search.nearest(one.limit(0), one.limit(0)).count() == 0
 
 
+def test_vectors_of_other_lengths_are_no_candidates(spark):
+    rows = [(0, [1.0]), (1, [2.0]), (2, [9.0, 9.0]), (3, [1.0, 0.0]), (4, [0.5]), (5, [1.0, 1.0, 1.0])]
+    mixed = topk_search.whole_numbers(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    found = topk_search.nearest(mixed, mixed.where("vec_id in (0, 2, 5)"))
+    assert sorted((r.query_id, r.rank, r.vec_id) for r in found.collect()) == [(0, 1, 1), (0, 2, 4), (2, 1, 3)]
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style></head><body><header>Site of the day</header>
 <nav><a href="/a">The one</a></nav><div class="cookie-notice">We use the cookies of the site and that is for you to know and to accept, as it is.</div>
 <article><header><h1>Title &amp; more</h1></header><p>It is the first <b>part</b>
