@@ -45,6 +45,13 @@ def test_levels_are_means_of_earlier_weeks(spark):
             assert r[f"{key}_level"] == pytest.approx((sum(own) + 2 * overall) / (len(own) + 2))
 
 
+def test_encoded_features_do_not_grow_with_the_items(spark):
+    rows = [(f"I{i:03}", "C1", MONDAY + dt.timedelta(weeks=w), 1 + i % 3) for i in range(200) for w in range(2)]
+    features = weekly.weekly_feature_table(demand(spark, rows))
+    for r in weekly.features_as_struct(weekly.FeatureEncoder.fit(features).transform(features)).collect():
+        assert r.features.size == 5 + 199 and len(r.features["values"]) == len(r.features.indices) <= 6
+
+
 @pytest.mark.parametrize("encoding", [ONE_HOT, LEVELS])
 def test_both_encodings_beat_a_constant_on_later_weeks(spark, encoding):
     features = weekly.weekly_feature_table(demand(spark, weekly_rows()))
