@@ -47,3 +47,26 @@ def test_more_rounds_than_between_checkpoints_explain_nearly_all(spark):
     rows = [(i, float(i % 5), i % 3, i % 40, (i % 5) + 10.0 * (i % 40 == 3)) for i in range(600)]
     _, got = trained(spark, rows, rounds=boosting.ROUNDS_PER_CHECKPOINT + 3, depth=3)
     assert max(abs(got[r[0]] - r[4]) for r in rows) < 0.1
+
+
+def test_more_rounds_take_no_more_jobs_on_a_table_of_one_partition(spark):
+    rows = [(i, float(i % 5), i % 3, i % 40, float(i % 7)) for i in range(300)]
+    jobs = []
+    for rounds in (2, 12):
+        group = f"boosting-{rounds}-rounds"
+        spark.sparkContext.setJobGroup(group, group)
+        model, _ = trained(spark, rows, rounds=rounds, depth=2)
+        assert model.getNumTrees == rounds
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)))
+    spark.sparkContext.setJobGroup("", "")
+    assert 0 < jobs[0] == jobs[1]
+
+
+def test_several_partitions_explain_as_much_as_one(spark, monkeypatch):
+    rows = [(i, float(i % 5), i % 3, i % 40, (i % 5) + 10.0 * (i % 40 == 3) + 5.0 * (i % 3 == 1)) for i in range(600)]
+    _, one = trained(spark, rows, rounds=4, depth=3)
+    monkeypatch.setattr(boosting, "ROWS_PER_TASK", 150)
+    _, several = trained(spark, rows, rounds=boosting.ROUNDS_PER_CHECKPOINT + 3, depth=3)
+    assert max(abs(several[r[0]] - r[4]) for r in rows) < 0.1
+    _, several = trained(spark, rows, rounds=4, depth=3)
+    assert several == pytest.approx(one, rel=1e-4)
