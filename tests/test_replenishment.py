@@ -86,3 +86,13 @@ def test_sites_equal_choosing_by_hand(spark):
         spark.createDataFrame(towns, "postal_code long, lat double, lon double"),
         spark.createDataFrame(sites, "warehouse_id string, priority int, lat double, lon double"), 300.0)
     assert sorted((*r[:4], round(r[4], 9)) for r in got.collect()) == sorted(expected)
+
+
+def test_warehouses_in_reach_go_by_number_in_the_order_that_settles_ties(spark):
+    near = spark.createDataFrame([("B", 1, 0.0, 0.1), ("A", 2, 0.0, 0.2), ("A", None, 0.1, 0.0), ("C", 1, 40.0, 40.0)], "warehouse_id string, priority int, lat double, lon double")
+    sites = coverage.numbered_sites(near)
+    assert [r[:2] for r in sites.orderBy("site").collect()] == [(1, "B"), (1, "C"), (2, "A"), (None, "A")]
+    towns = spark.createDataFrame([(7, 0.0, 0.0), (8, -40.0, 0.0)], "postal_code long, lat double, lon double")
+    reach = coverage.warehouses_in_reach(towns, near, sites, 300.0)
+    assert dict(reach.dtypes)["reach"] == "array<int>"
+    assert reach.collect() == [(7, [1, 3, 4])]
