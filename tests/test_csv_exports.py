@@ -81,3 +81,11 @@ def test_file_without_a_readable_date_is_refused(spark, scratch):
     write(f"{scratch}/r", "a.csv", [HEAD, ["yesterday", "I", "W", 5, "t"]])
     with pytest.raises(ValueError, match="a.csv"):
         readers.read_ledger_report(spark, f"{scratch}/r", readers.CSV)
+
+
+@pytest.mark.parametrize(("title", "scans"), [("one line", 1), ("two\nlines", 2)])
+def test_files_are_read_once_more_only_for_records_of_several_lines(spark, scratch, title, scans):
+    write(f"{scratch}/r", "a.csv", [HEAD, *(["2025-07-01", f"I{i}", "W", i, title] for i in range(5))])
+    _, records = csv_records.read_records(spark, f"{scratch}/r")
+    assert records._jdf.queryExecution().executedPlan().toString().count("FileScan text") == scans
+    assert sorted(r.line_no for r in records.collect()) == list(range(6))
