@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
 from stockpilot.operators import boosting
@@ -70,3 +71,17 @@ def test_several_partitions_explain_as_much_as_one(spark, monkeypatch):
     assert max(abs(several[r[0]] - r[4]) for r in rows) < 0.1
     _, several = trained(spark, rows, rounds=4, depth=3)
     assert several == pytest.approx(one, rel=1e-4)
+
+
+def test_counting_only_smaller_children_gives_the_counts_of_all_rows():
+    rng = np.random.default_rng(7)
+    rows = boosting.Rows(0, rng.integers(0, 32, (500, 1)), rng.integers(0, 3, 500), rng.integers(0, 40, 500), np.arange(40), rng.random(500))
+    # Splits x above 9, then item 7 on the left and cluster 1 on the right.
+    tree = boosting.Tree(np.array([0, 2, 1]), np.array([9, 7, 1]), np.zeros(4))
+    sizes, walk = [boosting.RANGES, 3, 40], rows.walk()
+    for depth in range(3):
+        counted = walk.counts(tree, depth, sizes)
+        for got, all_rows in zip(counted, rows.walk().counts(tree, depth, sizes), strict=True):
+            assert got.shape == all_rows.shape == (2, 2**depth, got.shape[2])
+            assert np.allclose(got, all_rows)
+        assert counted[0][0].sum() == 500
